@@ -33,8 +33,8 @@ def try_parse_date(col: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Lenient parse of text that is exactly ``yyyy-MM-dd`` and names a real date; else NULL."""
     c = _c(col)
     if fmt == "yyyy-MM-dd":
-        return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit(fmt)))
-    return F.try_to_date(c, F.lit(fmt))
+        return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, fmt))
+    return F.try_to_date(c, fmt)
 
 
 def parse_date_or_sentinel(col: Column | str, sentinel: _dt.date = SENTINEL_DATE) -> Column:

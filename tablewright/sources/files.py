@@ -28,7 +28,9 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Reader options matching CSV_WRITE_OPTIONS.
+# Reader options matching CSV_WRITE_OPTIONS. An unquoted empty field is NULL
+# and a quoted one empty text: the parser hands unquoted empty fields over as
+# ``nullValue``, so it is set to a control character no text field holds.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,7 +38,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
