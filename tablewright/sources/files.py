@@ -131,8 +131,8 @@ def flatten_structs(df: DataFrame) -> DataFrame:
 
 
 def read_json_flatten(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read JSON documents (one per file, possibly multi-line) and flatten nested objects."""
-    reader = spark.read.option("multiLine", "true")
+    """Read JSON documents (one per file, possibly multi-line, in any sub-folder) and flatten nested objects."""
+    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return flatten_structs(reader.json(path))
