@@ -75,6 +75,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a CSV and register it as the named (replaceable) view ``name`` for SQL queries."""
+    df = read_csv(spark, path, schema)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """CSV with a header into the directory ``path`` (replacing it by default)."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
