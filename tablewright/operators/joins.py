@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.plans.workspace import checkpoint_root
+
 # Largest row count a lookup table may have to be broadcast explicitly.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -89,6 +91,8 @@ def chain_tops(df: DataFrame, key: str, parent_key: str, checkpoint: bool = True
     unresolved pointers are joined; lineage is cut with a reliable checkpoint per
     round when ``checkpoint`` is set.
     """
+    if checkpoint:
+        checkpoint_root(df.sparkSession)
     ids = df.select(F.col(key).alias("_id")).where(F.col("_id").isNotNull())
     base = (df.select(F.col(key).alias("node"), F.col(parent_key).alias("parent"))
             .join(ids, F.col("parent") == F.col("_id"), "left"))

@@ -213,17 +213,31 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
 
     Returns ``(key, session_number, session_start, session_end, requests)``; a gap of
     exactly ``gap_minutes`` continues the session. Events are first collapsed to
-    one row per ``(key, timestamp)`` with a count, so the windows run over at most
-    one row per distinct instant, chunked by ``chunk_unit`` of time: a very busy
-    key is spread over many tasks instead of one.
+    one row per ``(key, timestamp)`` with a count, then windowed per
+    ``(key, chunk_unit of time)``: a very busy key is spread over many tasks and a
+    window partition holds at most one row per distinct instant of one chunk.
+    Session starts at chunk borders and the count of earlier sessions are carried
+    over by a window over one row per chunk.
     """
-    points = (df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_events"))
-              .withColumn("_chunk", F.date_trunc(chunk_unit, F.col(ts))))
-    with_prev = ordered_within_groups(points, [key], "_chunk", [ts], previous={"_prev_ts": ts})
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (F.col(ts) > F.col("_prev_ts") + gap), 1).otherwise(0))
-    numbered = ordered_within_groups(starts, [key], "_chunk", [ts], running_sum=("_start", "session_number"))
-    return (numbered.groupBy(key, F.col("session_number").cast("int").alias("session_number"))
+    gk, ck = "_gk", "_ck"
+    points = (df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_events"))
+              .withColumns({gk: F.struct(key), ck: F.date_trunc(chunk_unit, F.col(ts))}))
+    w = Window.partitionBy(gk, ck).orderBy(ts)
+    prev = F.lag(ts).over(w)
+    rows = points.withColumn("_inner", F.when(prev.isNotNull() & (F.col(ts) > prev + gap), 1).otherwise(0))
+    rows = rows.withColumn("_inner_run", F.sum("_inner").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
+    chunks = rows.groupBy(gk, ck).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                      F.sum("_inner").alias("_inner_starts"))
+    wc = Window.partitionBy(gk).orderBy(ck)
+    prev_last = F.lag("_last").over(wc)
+    chunks = chunks.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (F.col("_first") > prev_last + gap), 1).otherwise(0))
+    chunks = chunks.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_first_start") + F.col("_inner_starts"))
+                              .over(wc.rowsBetween(_UNBOUNDED, -1)), F.lit(0)))
+    numbered = rows.join(chunks.select(gk, ck, "_first_start", "_offset"), [gk, ck]).withColumn(
+        "session_number", (F.col("_offset") + F.col("_first_start") + F.col("_inner_run")).cast("int"))
+    return (numbered.groupBy(key, "session_number")
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.sum("_events").cast("bigint").alias("requests")))
