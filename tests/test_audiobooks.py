@@ -96,3 +96,11 @@ def test_round_trip_keeps_quotes_commas_spaces_and_empty_text(spark, scratch):
     df = spark.createDataFrame(rows, audiobooks.EXPERIMENTS_SCHEMA)
     back = audiobooks.csv_round_trip(spark, {"experiments": (df, audiobooks.EXPERIMENTS_SCHEMA)}, scratch)
     assert sorted(tuple(r) for r in back["experiments"].collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_run_cleaning_writes_csv_and_profiles(spark, sf0001, scratch):
+    profiles = audiobooks.run_cleaning(spark, f"{sf0001}/audiobooks.parquet", f"{scratch}/clean.csv")
+    dup = profiles["duplicates"].collect()[0]
+    assert dup.subset == "all" and dup.surplus == 0
+    nulls = {r.column_name: r.null_count for r in profiles["nulls"].collect()}
+    assert nulls["name"] == 0 and set(nulls) == set(audiobooks.CLEAN_COLUMNS)

@@ -121,3 +121,10 @@ def test_report_plans_stay_on_the_jvm(spark, sf001):
     for query, _ in EXACT:
         assert python_evaluations(query(spark, sf001)) == 0
     assert F is not None
+
+
+def test_quarantine_writes_both_tables(spark, sf0001, scratch):
+    path = f"{sf0001}/server_logs.parquet"
+    logs.quarantine_late_rows(spark, path, f"{scratch}/late", f"{scratch}/on_time")
+    total = spark.read.parquet(path).count()
+    assert spark.read.parquet(f"{scratch}/late").count() + spark.read.parquet(f"{scratch}/on_time").count() == total

@@ -92,3 +92,11 @@ def test_results_survive_repartition(spark, sf001):
     a = sorted(tuple(r) for r in sales.purchase_number(df).collect())
     b = sorted(tuple(r) for r in sales.purchase_number(df.repartition(3)).collect())
     assert a == b
+
+
+def test_run_window_reports_writes_eight_outputs(spark, sf0001, scratch):
+    import os
+
+    written = sales.run_window_reports(spark, f"{sf0001}/shop_orders.parquet", scratch)
+    assert sorted(written) == sorted(sales.REPORTS) and len(written) == 8
+    assert all(os.path.isdir(p) for p in written.values())

@@ -90,3 +90,17 @@ def test_json_flatten_uses_dotted_names(spark, scratch):
     df = read_json_flatten(spark, path)
     assert sorted(df.columns) == ["a.b.c", "a.d", "e"]
     assert df.collect()[0]["a.b.c"] == 1
+
+
+def test_run_countries_writes_clean_table_and_analytics(spark, scratch):
+    import os
+
+    payloads = api.fetch_payloads(_requests(spark), fake_transport)
+    out = countries.run_countries(spark, payloads, f"{scratch}/landing", f"{scratch}/out")
+    for name in ("countries_clean.csv", "countries_clean.parquet", "region_summary.csv", "top_population.csv",
+                 "top_area.csv"):
+        assert os.path.isdir(f"{scratch}/out/{name}")
+    report = {(r.check, r.subject): r.value for r in out["quality"].collect()}
+    assert report[("row_count", "")] == 2 and report[("column_count", "")] == 10
+    assert report[("null_count", "area")] == 1 and report[("region_count", "North")] == 2
+    assert report[("duplicate_code", "country_code")] == 0
