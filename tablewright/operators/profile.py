@@ -177,18 +177,19 @@ def scatter_bins(df: DataFrame, group: str, x: str, y: str, bins: int = 20,
                  avg_out: str = "avg_y") -> DataFrame:
     """2-D equal-width bin counts of ``(x, y)`` per group, with the mean ``y`` per cell.
 
-    Ranges are taken over all rows; a constant axis puts everything in bin 1.
+    Ranges are taken over all rows; a constant axis puts everything in bin 1. A
+    missing value has no bin: its row is counted under a NULL bin, not dropped.
     """
     lo_x, hi_x = df.agg(F.min(x)).scalar(), df.agg(F.max(x)).scalar()
     lo_y, hi_y = df.agg(F.min(y)).scalar(), df.agg(F.max(y)).scalar()
 
     def bin_of(v: Column, lo: Column, hi: Column) -> Column:
         width = (hi - lo) / bins
-        return F.when(hi == lo, F.lit(1)).otherwise(
-            F.least(F.floor((v - lo) / width) + 1, F.lit(bins))).cast("int")
+        return (F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(1))
+                .otherwise(F.least(F.floor((v - lo) / width) + 1, F.lit(bins))).cast("int"))
 
-    return (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-            .groupBy(F.col(group), bin_of(F.col(x), lo_x, hi_x).alias("x_bin"), bin_of(F.col(y), lo_y, hi_y).alias("y_bin"))
+    return (df.groupBy(F.col(group), bin_of(F.col(x), lo_x, hi_x).alias("x_bin"),
+                       bin_of(F.col(y), lo_y, hi_y).alias("y_bin"))
             .agg(F.count(F.lit(1)).alias("count"), F.avg(y).alias(avg_out)))
 
 
