@@ -1,7 +1,7 @@
 """Numeric helpers: NaN as missing and rounding rules that do not drift.
 
 Two rounding rules occur in the jobs: halves away from zero (SQL reports) and
-halves to even (pandas-style reports). Rounding a floating mean can land on the
+halves to even (spreadsheet-style reports). Rounding a floating mean can land on the
 wrong side of a half because the binary double is not the decimal mean, so
 means of integer columns are rounded from their exact sum and count instead.
 """

@@ -181,7 +181,7 @@ def csv_round_trip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back["audiobooks"]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 PARSED_SQL = """
 SELECT seq, name, replace(author, 'Writtenby:', '') AS author, replace(narrator, 'Narratedby:', '') AS narrator,

@@ -203,7 +203,7 @@ def outcome_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_outcome(path, held_out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 CLIENT_TABLE_SQL = """
 SELECT client_id, age, replace(job, '.', '_') AS job, marital,

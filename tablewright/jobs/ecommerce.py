@@ -131,7 +131,7 @@ def profile_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_columns(_orders(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 CLEAN_ORDERS_SQL = """
 WITH c AS (SELECT * FROM ecommerce_orders WHERE customer_id IS NOT NULL),

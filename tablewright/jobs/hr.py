@@ -208,7 +208,7 @@ def reporting_chain_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting_chain(e)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 EMPLOYEES_WITH_DEPARTMENT_SQL = """
 SELECT e.employee_id, e.employee_name, e.department_id, d.department_name

@@ -257,7 +257,7 @@ def late_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows(_logs(spark, tables_dir))[0]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 # Exact half-away-from-zero rounding of a non-negative integer mean to 2 places.
 _ROUNDED_MEAN = ("CASE WHEN count(response_time_ms) > 0 THEN "

@@ -170,7 +170,7 @@ def customer_monthly_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_monthly(_orders(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 _W = "PARTITION BY customer_id ORDER BY order_date, order_id"
 _COLS = "customer_id, customer_name, order_id, order_date, product, sales"

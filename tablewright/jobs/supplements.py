@@ -132,7 +132,7 @@ def histogram_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histogram(_health(spark, tables_dir), READINGS, 100)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 DAILY_MERGE_SQL = """
 WITH u AS (

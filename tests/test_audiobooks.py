@@ -1,4 +1,4 @@
-"""Audiobook catalogue cleaning against reference SQL, plus parsing traps and the sample law."""
+"""Audiobook catalogue cleaning against expected-result SQL, plus parsing traps and the sample law."""
 
 from __future__ import annotations
 

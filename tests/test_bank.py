@@ -1,4 +1,4 @@
-"""Bank campaign tables against reference SQL; outcome model quality on held-out clients."""
+"""Bank campaign tables against expected-result SQL; outcome model quality on held-out clients."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""E-commerce cleaning and summaries against reference SQL, plus step-order traps."""
+"""E-commerce cleaning and summaries against expected-result SQL, plus step-order traps."""
 
 from __future__ import annotations
 

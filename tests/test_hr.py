@@ -1,4 +1,4 @@
-"""HR join reports against reference SQL, plus anti-join laws and hierarchy walks."""
+"""HR join reports against expected-result SQL, plus anti-join laws and hierarchy walks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Web-log reports against reference SQL, plus laws the approximate reports must keep."""
+"""Web-log reports against expected-result SQL, plus laws the approximate reports must keep."""
 
 from __future__ import annotations
 

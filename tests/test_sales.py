@@ -1,4 +1,4 @@
-"""Shop-sales window reports against reference SQL, plus tie, NULL and skew cases."""
+"""Shop-sales window reports against expected-result SQL, plus tie, NULL and skew cases."""
 
 from __future__ import annotations
 

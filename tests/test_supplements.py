@@ -1,4 +1,4 @@
-"""Supplement merge and health profiles against reference SQL, plus banding and NaN traps."""
+"""Supplement merge and health profiles against expected-result SQL, plus banding and NaN traps."""
 
 from __future__ import annotations
 
