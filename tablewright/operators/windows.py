@@ -27,11 +27,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tablewright.functions.numbers import ratio_rounded_half_up
 
 _UNBOUNDED = Window.unboundedPreceding
 
+# Rows above which one (group, chunk) window partition is split by order ranges.
+MAX_CHUNK_ROWS = 2_000_000
+
 
 def ordered_within_groups(
     df: DataFrame,
@@ -43,10 +47,15 @@ def ordered_within_groups(
     running_sum: tuple[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    max_chunk_rows: int = MAX_CHUNK_ROWS,
+    split_sample: float = 0.01,
 ) -> DataFrame:
     """Sequence operations over each group ordered by ``(chunk, *order)``.
 
     ``order`` must make the order unique within a chunk (e.g. an order id).
+    A chunk with more than ``max_chunk_rows`` rows is split further into equal
+    ranges of the first order column (when it is numeric), so even one group
+    holding a large share of all rows on one chunk value is spread over tasks.
 
     * ``number``: output name of the 1-based position in the group.
     * ``running_sum``: ``(value, out)``, the sum of non-NULL values of this and all
@@ -57,7 +66,8 @@ def ordered_within_groups(
     previous = dict(previous or {})
     following = dict(following or {})
     gk, ck = "_gk", "_ck"
-    base = df.withColumns({gk: F.struct(*keys), ck: F.struct(F.col(chunk))})
+    base = split_large_chunks(df.withColumn(gk, F.struct(*keys)), gk, chunk, order[0], max_chunk_rows, ck,
+                              split_sample)
     w_in = Window.partitionBy(gk, ck).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     inner: dict[str, Column] = {"_pos": F.row_number().over(w_in)}
     if running_sum:
@@ -106,6 +116,37 @@ def ordered_within_groups(
     return result.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(c) for c in out_cols])
 
 
+def split_large_chunks(df: DataFrame, group: str, chunk: str, order: str, max_rows: int, out: str,
+                       sample_fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Add ``out = struct(chunk, part)``: ``part`` is 0 except in chunks above about ``max_rows`` rows.
+
+    Chunk sizes are estimated from a seeded sample (a cheap scan, not a full
+    shuffle); a large chunk is cut into ``ceil(rows / max_rows)`` equal ranges of
+    ``order`` (a numeric column), so ``part`` grows with ``order`` and
+    ``(chunk, part)`` keeps the sort order. The split only balances work: any
+    estimate gives the same results.
+    """
+    if not isinstance(df.schema[order].dataType, NumericType):
+        return df.withColumn(out, F.struct(F.col(chunk).alias("c"), F.lit(0).alias("p")))
+    sampled = df.select(group, chunk, order)
+    if sample_fraction < 1.0:
+        sampled = sampled.sample(False, sample_fraction, seed)
+    big = (sampled.groupBy(group, chunk)
+           .agg((F.count(F.lit(1)) / F.lit(sample_fraction)).alias("_rows"), F.min(order).alias("_lo"),
+                F.max(order).alias("_hi"))
+           .where(F.col("_rows") > max_rows)
+           .select(F.col(group).alias("_big_group"), F.col(chunk).alias("_big_chunk"), "_lo", "_hi",
+                   F.ceil(F.col("_rows") / max(max_rows, 1)).alias("_parts")))
+    joined = df.join(big, (F.col(group) == F.col("_big_group")) & F.col(chunk).eqNullSafe(F.col("_big_chunk")),
+                     "left")
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + 1
+    raw = F.floor((F.col(order) - F.col("_lo")).cast("double") * F.col("_parts") / span)
+    part = F.when(F.col("_parts").isNull(), F.lit(0)).otherwise(
+        F.least(F.greatest(raw, F.lit(0)), F.col("_parts") - 1)).cast("bigint")
+    return (joined.withColumn(out, F.struct(F.col(chunk).alias("c"), part.alias("p")))
+            .drop("_big_group", "_big_chunk", "_lo", "_hi", "_parts"))
+
+
 def _bucket_expr(value: Column, bounds: Sequence[float]) -> Column:
     """Index of the value-range bucket: the number of bounds strictly below the value."""
     expr = None

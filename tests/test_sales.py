@@ -100,3 +100,20 @@ def test_run_window_reports_writes_eight_outputs(spark, sf0001, scratch):
     written = sales.run_window_reports(spark, f"{sf0001}/shop_orders.parquet", scratch)
     assert sorted(written) == sorted(sales.REPORTS) and len(written) == 8
     assert all(os.path.isdir(p) for p in written.values())
+
+
+def test_large_chunks_are_split_without_changing_results(spark):
+    from tablewright.operators.windows import ordered_within_groups
+
+    rows = [(i, "HOT", "Big", D(2024, 3, 1), "x", "p", 10 * (i % 7)) for i in range(1, 301)]  # made-up busy day
+    rows += [(1000 + i, "C2", "Small", D(2024, 3, 1 + i % 3), "x", "p", i) for i in range(20)]
+    df = _orders(spark, rows)
+    whole = ordered_within_groups(df, ["customer_id"], "order_date", ["order_id"], number="n",
+                                  running_sum=("sales", "run"), previous={"prev": "sales"},
+                                  following={"next": "order_id"}, max_chunk_rows=10**9)
+    split = ordered_within_groups(df, ["customer_id"], "order_date", ["order_id"], number="n",
+                                  running_sum=("sales", "run"), previous={"prev": "sales"},
+                                  following={"next": "order_id"}, max_chunk_rows=7, split_sample=1.0)
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
+    hot = sorted((r.order_id, r.n, r.next) for r in split.collect() if r.customer_id == "HOT")
+    assert [h[1] for h in hot] == list(range(1, 301)) and hot[0][2] == 2 and hot[-1][2] is None
