@@ -78,6 +78,7 @@ def economics_table(raw: DataFrame) -> DataFrame:
 
 
 def split_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    """The three narrow tables, each a projection of the one parent (no shuffle)."""
     return {"client": client_table(raw), "campaign": campaign_table(raw), "economics": economics_table(raw)}
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import SENTINEL_DATE, month_label, parse_date_or_sentinel
 from tablewright.operators.clean import dedup_rows, drop_nulls, impute_group_mean
 from tablewright.operators.profile import duplicate_surplus, profile_columns, profile_nulls
+from tablewright.operators.select import where_not_equal
 from tablewright.sources.files import (
     audit_written,
     footprint,
@@ -73,7 +74,7 @@ def quantity_by_product(clean: DataFrame) -> DataFrame:
 
 def sales_by_month(clean: DataFrame, sentinel: dt.date = SENTINEL_DATE) -> DataFrame:
     """Total sales per ``yyyy-MM`` month, sentinel dates excluded."""
-    dated = clean.where(~F.col("order_date").eqNullSafe(F.lit(sentinel)))
+    dated = where_not_equal(clean, "order_date", sentinel)
     return (dated.groupBy(month_label("order_date").alias("order_month"))
             .agg(F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("total_sales"))
             .orderBy("order_month"))

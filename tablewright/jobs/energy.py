@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import slice_text
+from tablewright.operators.clean import drop_nulls
+from tablewright.operators.select import where_in
 from tablewright.sources.files import read_by_suffix, read_json_flatten, write_by_suffix
 
 # Declared schema of the monthly sales file.
@@ -25,7 +27,7 @@ SECTORS = ["residential", "transportation"]
 
 def transform_sales(raw: DataFrame, sectors: list[str] = SECTORS) -> DataFrame:
     """Priced rows of the chosen sectors as ``year, month, stateid, price, price-units``."""
-    kept = raw.dropna(subset=["price"]).where(F.col("sectorName").isin(sectors))
+    kept = where_in(drop_nulls(raw, ["price"]), "sectorName", sectors)
     return kept.select(
         slice_text("period", 1, 4).alias("year"),
         slice_text("period", -2, 2).alias("month"),

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.clean import drop_nulls
 from tablewright.operators.profile import check_not_null, scatter_bins
+from tablewright.operators.select import derive_columns, select_columns
 from tablewright.sources.files import read_by_suffix
 
 # Columns of the prepared table, in order.
@@ -25,8 +27,8 @@ PHONE_SCHEMA = ("brand_name STRING, os STRING, price DOUBLE, avg_rating DOUBLE,
 
 def prepare(phones: DataFrame, price_divisor: float = 100.0) -> DataFrame:
     """Seven columns, rows with battery capacity and OS only, price divided by ``price_divisor``."""
-    kept = phones.select(*PHONE_COLUMNS).dropna(subset=["battery_capacity", "os"])
-    return kept.withColumn("price", F.col("price") / price_divisor)
+    kept = drop_nulls(select_columns(phones, PHONE_COLUMNS), ["battery_capacity", "os"])
+    return derive_columns(kept, {"price": F.col("price") / price_divisor})
 
 
 def prepare_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
