@@ -164,12 +164,15 @@ def rank_by_value(
     dense: bool = False,
     out: str = "rank",
     buckets: int = 200,
+    max_values: int = MAX_CHUNK_ROWS,
 ) -> DataFrame:
     """SQL ``RANK`` / ``DENSE_RANK`` of ``value`` within ``keys`` (or globally), NULLs last.
 
     ``rank`` is 1 plus the number of rows with a strictly better value; equal values
     share a rank. ``dense`` is 1 plus the number of distinct better values; NULLs
-    get one rank past the last non-NULL rank.
+    get one rank past the last non-NULL rank. Within ``keys``, a group with more
+    than ``max_values`` distinct values is split into value ranges ranked side by
+    side, so one huge group is not one task.
     """
     v = F.col(value)
     vk = "_vk"
@@ -182,12 +185,7 @@ def rank_by_value(
     order = F.col("_v").desc_nulls_last() if descending else F.col("_v").asc_nulls_last()
 
     if keys:
-        w = Window.partitionBy(*group_cols).orderBy(order)
-        ranked = distinct.withColumn(
-            out,
-            F.row_number().over(w) if dense else
-            F.coalesce(F.sum("_c").over(w.rowsBetween(_UNBOUNDED, -1)), F.lit(0)) + 1,
-        )
+        ranked = _rank_keyed(distinct, order, descending, dense, out, max_values)
     else:
         probs = [i / buckets for i in range(1, buckets)]
         raw = distinct.where(F.col("_v").isNotNull()).approxQuantile("_v", probs, 1.0 / (4 * buckets))
@@ -217,6 +215,40 @@ def rank_by_value(
     return base.join(ranked, [*group_cols, vk], "inner").select(*[F.col(f"`{c}`") for c in df.columns], out)
 
 
+def _rank_keyed(distinct: DataFrame, order: Column, descending: bool, dense: bool, out: str,
+                max_values: int) -> DataFrame:
+    """Rank distinct ``(_gk, _v, _c)`` rows within ``_gk``, splitting groups with many values by range."""
+    stats = (distinct.where(F.col("_v").isNotNull()).groupBy("_gk")
+             .agg(F.count(F.lit(1)).alias("_nd"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+             .where(F.col("_nd") > max_values)
+             .select(F.col("_gk").alias("_big"), "_lo", "_hi", F.ceil(F.col("_nd") / max(max_values, 1)).alias("_parts")))
+    if isinstance(distinct.schema["_v"].dataType, NumericType):
+        parted = distinct.join(stats, F.col("_gk") == F.col("_big"), "left")
+        span = (F.col("_hi") - F.col("_lo")).cast("double") + 1
+        asc_part = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")).cast("double") * F.col("_parts") / span),
+                                      F.lit(0)), F.col("_parts") - 1)
+        in_order = (F.col("_parts") - 1 - asc_part) if descending else asc_part
+        parted = parted.withColumn(
+            "_p", F.when(F.col("_v").isNull(), F.coalesce(F.col("_parts"), F.lit(1)))
+            .when(F.col("_parts").isNull(), F.lit(0)).otherwise(in_order).cast("bigint"))
+    else:
+        parted = distinct.withColumn("_p", F.when(F.col("_v").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+    w = Window.partitionBy("_gk", "_p").orderBy(order)
+    within = parted.withColumns({
+        "_in_rows": F.coalesce(F.sum("_c").over(w.rowsBetween(_UNBOUNDED, -1)), F.lit(0)),
+        "_in_vals": F.row_number().over(w),
+    })
+    per_part = within.groupBy("_gk", "_p").agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
+    wp = Window.partitionBy("_gk").orderBy("_p").rowsBetween(_UNBOUNDED, -1)
+    per_part = per_part.select(
+        "_gk", "_p",
+        F.coalesce(F.sum("_rows").over(wp), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_vals").over(wp), F.lit(0)).alias("_vals_before"))
+    return within.join(per_part, ["_gk", "_p"]).withColumn(
+        out,
+        (F.col("_vals_before") + F.col("_in_vals")) if dense else (F.col("_rows_before") + F.col("_in_rows") + 1))
+
+
 def with_group_mean(df: DataFrame, keys: Sequence[str], value: str, mean_out: str,
                     diff_out: str | None = None, places: int = 2) -> DataFrame:
     """Attach the group mean of an integer column (rounded half away from zero) and,

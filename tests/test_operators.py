@@ -121,3 +121,21 @@ def test_describe_std_needs_two_values(spark, n):
     df = spark.createDataFrame([(float(i),) for i in range(n)], "x DOUBLE")
     row = profile.describe_numeric(df, ["x"]).collect()[0]
     assert (row["std"] is None) == (n < 2)
+
+
+@pytest.mark.parametrize("descending,dense", [(True, True), (True, False), (False, True), (False, False)])
+def test_keyed_rank_with_split_groups_matches_brute_force(spark, descending, dense):
+    rng = random.Random(11)
+    rows = [(i, "hot" if i % 4 else "cold", rng.choice([None] + list(range(60)))) for i in range(600)]
+    df = spark.createDataFrame(rows, "id BIGINT, g STRING, v BIGINT")
+    got = {r.id: r.r for r in windows.rank_by_value(df, "v", keys=["g"], descending=descending, dense=dense,
+                                                    out="r", max_values=5).collect()}
+    for i, g, v in rows:
+        same = [x for _, g2, x in rows if g2 == g]
+        present = sorted({x for x in same if x is not None}, reverse=descending)
+        better = (lambda x: x > v) if descending else (lambda x: x < v)
+        if v is None:
+            expected = len(present) + 1 if dense else 1 + sum(x is not None for x in same)
+        else:
+            expected = present.index(v) + 1 if dense else 1 + sum(x is not None and better(x) for x in same)
+        assert got[i] == expected, (i, g, v)
