@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tablewright", description=__doc__.splitlines()[0])
+    p.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs (off by default)")
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("log-reports", help="nine request-log reports as CSV folders")
@@ -65,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tablewright-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tablewright-{args.command}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     from tablewright.jobs import audiobooks, bank, ecommerce, energy, hr, logs, retail, sales
 
     if args.command == "log-reports":
