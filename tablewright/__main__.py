@@ -1,7 +1,8 @@
 """Command line: run one of the batch jobs on a Spark session.
 
-    spark-submit --py-files tablewright.zip -m tablewright log-reports --logs /data/server_logs.parquet --out /out/logs
     python -m tablewright window-reports --orders /data/shop_orders.parquet --out /out/windows
+    spark-submit --py-files tablewright.zip tablewright/__main__.py log-reports \
+        --logs /data/server_logs.parquet --out /out/logs
 
 Each command builds its outputs with the library's entry points and writes
 them under ``--out``. The session comes from the environment (``spark-submit``

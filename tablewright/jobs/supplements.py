@@ -188,12 +188,17 @@ UNION ALL SELECT 'activity_level', count(*) FILTER (WHERE activity_level IS NULL
 
 _CELLS = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM user_health" for c in READINGS)
 
+_NAMES = ", ".join(f"('{c}')" for c in READINGS)
+
 DESCRIBE_READINGS_SQL = f"""
-WITH cells AS (SELECT * FROM ({_CELLS}) WHERE value IS NOT NULL AND NOT isnan(value))
-SELECT column_name, count(value)::BIGINT AS count, avg(value) AS mean, stddev_samp(value) AS std,
-       min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
-       quantile_cont(value, 0.75) AS p75, max(value) AS max
-FROM cells GROUP BY column_name
+WITH cells AS (SELECT * FROM ({_CELLS}) WHERE value IS NOT NULL AND NOT isnan(value)),
+names AS (SELECT * FROM (VALUES {_NAMES}) AS t(column_name)),
+s AS (SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+             min(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+             quantile_cont(value, 0.75) AS p75, max(value) AS max
+      FROM cells GROUP BY column_name)
+SELECT n.column_name, coalesce(s.count, 0)::BIGINT AS count, s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max
+FROM names n LEFT JOIN s USING (column_name)
 """
 
 HISTOGRAM_READINGS_SQL = f"""

@@ -125,7 +125,10 @@ def exact_quantiles(cells: DataFrame, probs: Sequence[float], key: str = "column
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
+    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column.
+
+    Every requested column gets a row; one without values has count 0 and NULL statistics.
+    """
     cells = numeric_cells(df, columns)
     stats = cells.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -134,9 +137,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     wide = q.groupBy("column_name").agg(*[
         F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name)
         for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    return stats.join(wide, "column_name", "left").select(
-        "column_name", "count", "mean",
-        F.when(F.col("count") > 1, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name STRING")
+    return (names.join(stats, "column_name", "left").join(wide, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") > 1, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max"))
 
 
 def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

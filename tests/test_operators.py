@@ -139,3 +139,9 @@ def test_keyed_rank_with_split_groups_matches_brute_force(spark, descending, den
         else:
             expected = present.index(v) + 1 if dense else 1 + sum(x is not None and better(x) for x in same)
         assert got[i] == expected, (i, g, v)
+
+
+def test_describe_keeps_a_row_for_an_empty_column(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, float("nan"))], "x DOUBLE, y DOUBLE")
+    rows = {r.column_name: r for r in profile.describe_numeric(df, ["x", "y"]).collect()}
+    assert rows["y"]["count"] == 0 and rows["y"]["mean"] is None and rows["x"]["count"] == 2
