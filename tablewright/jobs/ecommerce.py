@@ -208,3 +208,10 @@ def dataset_footprint_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     clean = clean_orders(_orders(spark, tables_dir))
     return dataset_footprint(spark, clean, scratch_dir(spark, "clean-orders-footprint"))
+
+WRITTEN_OUTPUT_AUDIT_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT count(*)::BIGINT AS source_rows, count(*)::BIGINT AS written_rows, 9::INT AS source_columns,
+       9::INT AS written_columns, 0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows, true AS matches
+FROM clean
+"""
