@@ -9,8 +9,10 @@ gathering a column's values into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,46 +84,92 @@ def exact_quantiles(cells: DataFrame, probs: Sequence[float], key: str = "column
 
     For ``n`` values and probability ``q`` the position is ``h = (n - 1) q``
     (0-based) and the quantile ``v[floor h] + frac(h) (v[floor h + 1] - v[floor h])``.
-    The two needed ranks are located by counting: distinct values with their
-    multiplicities are split into value-range buckets (bounds from approximate
-    quantiles), bucket sizes are summed in order, and only the buckets holding a
-    needed rank are sorted. No task ever holds all values of a column.
+
+    The two needed ranks are found by counting rather than by sorting a column
+    in one task: distinct values (with multiplicities) are cut into value-range
+    buckets whose bounds come from approximate quantiles; bucket sizes locate
+    the bucket holding each needed rank; only those buckets are sorted. Three
+    distributed passes run; between them only bucket bounds and sizes (keys x
+    buckets rows) and the values at the needed ranks (keys x probs) reach the
+    driver.
     """
-    distinct = cells.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    spark = cells.sparkSession
+    key_type = cells.schema[key].dataType
+    distinct = cells.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantiles_from_distinct(spark, distinct, key_type, probs, key, value, buckets)
+    finally:
+        distinct.unpersist()
+
+
+def _quantiles_from_distinct(spark, distinct: DataFrame, key_type, probs: Sequence[float], key: str, value: str,
+                             buckets: int) -> DataFrame:
+
     fracs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(key).agg(
-        F.array_distinct(F.percentile_approx(value, fracs, 4 * buckets)).alias("_bounds"))
-    bucketed = (distinct.join(F.broadcast(bounds), key)
-                .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
-                .drop("_bounds"))
-    sizes = bucketed.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
-    wb = Window.partitionBy(key).orderBy("_b")
-    sizes = sizes.withColumns({
-        "_start": F.coalesce(F.sum("_bc").over(wb.rowsBetween(_UNBOUNDED, -1)), F.lit(0)),
-    }).withColumn("_end", F.col("_start") + F.col("_bc"))
-    counts = sizes.groupBy(key).agg(F.sum("_bc").alias("_n"))
-
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (counts.select(key, "_n", F.explode(prob_arr).alias("prob"))
-               .withColumn("_h", (F.col("_n") - 1) * F.col("prob"))
-               .withColumn("_lo", F.floor("_h").cast("bigint"))
-               .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)))
-    ranks = targets.select(key, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    located = ranks.join(sizes, (ranks[key] == sizes[key]) & (F.col("_r") >= F.col("_start"))
-                         & (F.col("_r") < F.col("_end"))).select(ranks[key], "_r", "_b", "_start")
-    needed = located.select(key, "_b").distinct()
-    wv = Window.partitionBy(key, "_b").orderBy(value)
-    spans = (bucketed.join(needed, [key, "_b"], "left_semi")
-             .withColumn("_vs", F.coalesce(F.sum("_c").over(wv.rowsBetween(_UNBOUNDED, -1)), F.lit(0))))
-    at_rank = (located.join(spans, [key, "_b"])
-               .where((F.col("_r") >= F.col("_start") + F.col("_vs"))
-                      & (F.col("_r") < F.col("_start") + F.col("_vs") + F.col("_c")))
-               .select(key, "_r", F.col(value).alias("_val")))
-    lo = at_rank.select(key, F.col("_r").alias("_lo"), F.col("_val").alias("_vlo"))
-    hi = at_rank.select(key, F.col("_r").alias("_hi"), F.col("_val").alias("_vhi"))
-    return (targets.join(lo, [key, "_lo"]).join(hi, [key, "_hi"])
-            .select(key, "prob", (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-                    .alias("quantile")))
+    bounds = {r[0]: sorted(set(r[1] or [])) for r in distinct.groupBy(key).agg(
+        F.percentile_approx(value, fracs, 4 * buckets)).collect()}
+    bound_arr = None
+    for k, bs in bounds.items():
+        arr = F.array(*[F.lit(float(b)) for b in bs]) if bs else F.array().cast("array<double>")
+        bound_arr = F.when(F.col(key) == F.lit(k), arr) if bound_arr is None else bound_arr.when(
+            F.col(key) == F.lit(k), arr)
+    if bound_arr is None:
+        return spark.createDataFrame([], T.StructType([T.StructField(key, key_type), T.StructField("prob", T.DoubleType()),
+                                                       T.StructField("quantile", T.DoubleType())]))
+    bucketed = distinct.withColumn("_b", F.size(F.filter(bound_arr.otherwise(F.array().cast("array<double>")),
+                                                        lambda b: b < F.col(value))))
+
+    sizes: dict = {}
+    for r in bucketed.groupBy(key, "_b").agg(F.sum("_c").alias("_n")).collect():
+        sizes.setdefault(r[0], {})[r[1]] = r[2]
+    targets = []  # (key, prob, h, lo_rank, hi_rank)
+    wanted: dict = {}  # (key, bucket) -> bucket start rank
+    for k, per_bucket in sizes.items():
+        starts, total = {}, 0
+        for b in sorted(per_bucket):
+            starts[b] = total
+            total += per_bucket[b]
+        for q in probs:
+            h = (total - 1) * q
+            lo = math.floor(h)
+            hi = min(lo + 1, total - 1)
+            targets.append((k, float(q), h, lo, hi))
+            for rank in (lo, hi):
+                b = max(x for x in starts if starts[x] <= rank)
+                wanted[(k, b)] = starts[b]
+
+    pick = None
+    for (k, b), start in wanted.items():
+        part = (F.col(key) == F.lit(k)) & (F.col("_b") == F.lit(b))
+        pick = part if pick is None else pick | part
+    w = Window.partitionBy(key, "_b").orderBy(value)
+    spans = (bucketed.where(pick)
+             .withColumn("_before", F.coalesce(F.sum("_c").over(w.rowsBetween(_UNBOUNDED, -1)), F.lit(0))))
+    ranks = {(k, r) for k, _, _, lo, hi in targets for r in (lo, hi)}
+    hit = None
+    for k, r in ranks:
+        start_expr = F.lit(0)
+        for (kk, b), start in wanted.items():
+            if kk == k:
+                start_expr = F.when(F.col("_b") == F.lit(b), F.lit(start)).otherwise(start_expr)
+        first = start_expr + F.col("_before")
+        part = (F.col(key) == F.lit(k)) & (first <= F.lit(r)) & (F.lit(r) < first + F.col("_c"))
+        hit = part if hit is None else hit | part
+    found = spans.where(hit).select(key, "_b", value, "_before", "_c").collect()
+
+    def value_at(k, rank):
+        for row in found:
+            if row[0] == k and wanted[(k, row[1])] + row[3] <= rank < wanted[(k, row[1])] + row[3] + row[4]:
+                return row[2]
+        raise ValueError(f"rank {rank} of {k!r} not located")
+
+    out = []
+    for k, q, h, lo, hi in targets:
+        v_lo, v_hi = value_at(k, lo), value_at(k, hi)
+        out.append((k, q, v_lo + (h - lo) * (v_hi - v_lo)))
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("prob", T.DoubleType()),
+                           T.StructField("quantile", T.DoubleType())])
+    return spark.createDataFrame(out, schema)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
