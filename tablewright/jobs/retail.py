@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.numbers import round_half_even
+from tablewright.operators.clean import column_means
 from tablewright.sources.database import read_sql_table
 from tablewright.sources.files import read_parquet, shape_of, write_csv
 
@@ -28,14 +29,15 @@ def clean_sales(sales: DataFrame, extra: DataFrame, threshold: float = BIG_WEEK)
     """Join, mean-impute every numeric column, derive ``Month``, keep big weeks, seven columns.
 
     Floating columns take the mean as is; integral columns (store and holiday
-    codes) take it rounded half to even so they stay integral. All means are
-    scalar subqueries over the joined rows.
+    codes) take it rounded half to even so they stay integral. All means come
+    from one aggregate over the joined rows, returned as a single row.
     """
     joined = sales.join(extra, "index", "inner")
     numeric = [f for f in joined.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != "index"]
+    means = column_means(joined, [f.name for f in numeric])
     fills = {}
     for f in numeric:
-        mean = joined.agg(F.avg(f.name)).scalar()
+        mean = F.lit(means[f.name]).cast("double")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
             fills[f.name] = F.coalesce(F.col(f.name).cast("double"), mean)
         else:

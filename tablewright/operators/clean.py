@@ -42,14 +42,18 @@ def nan_to_null_columns(df: DataFrame, columns: Sequence[str] | None = None) ->
 def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs of each column with that column's mean over all rows of ``df``.
 
-    The means are one scalar subquery each (a single partial/final aggregate),
-    inlined as constants; imputed columns become doubles so a fractional mean is
-    never truncated.
+    All means come from one aggregate over ``df`` (a single row, read back and
+    inlined as constants); imputed columns become doubles so a fractional mean
+    is never truncated.
     """
-    means = df.agg(*[F.avg(c).alias(c) for c in columns])
-    return df.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), means.select(c).scalar()) for c in columns
-    })
+    means = column_means(df, columns)
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c]).cast("double")) for c in columns})
+
+
+def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Mean of each column in one pass (one row comes back to the driver)."""
+    row = df.agg(*[F.avg(c).alias(c) for c in columns]).collect()[0]
+    return {c: row[c] for c in columns}
 
 
 def impute_group_mean(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

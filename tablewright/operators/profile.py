@@ -229,11 +229,12 @@ def scatter_bins(df: DataFrame, group: str, x: str, y: str, bins: int = 20,
                  avg_out: str = "avg_y") -> DataFrame:
     """2-D equal-width bin counts of ``(x, y)`` per group, with the mean ``y`` per cell.
 
-    Ranges are taken over all rows; a constant axis puts everything in bin 1. A
-    missing value has no bin: its row is counted under a NULL bin, not dropped.
+    Ranges are taken over all rows in one aggregate (a single row read back);
+    a constant axis puts everything in bin 1. A missing value has no bin: its
+    row is counted under a NULL bin, not dropped.
     """
-    lo_x, hi_x = df.agg(F.min(x)).scalar(), df.agg(F.max(x)).scalar()
-    lo_y, hi_y = df.agg(F.min(y)).scalar(), df.agg(F.max(y)).scalar()
+    ranges = df.agg(F.min(x), F.max(x), F.min(y), F.max(y)).collect()[0]
+    lo_x, hi_x, lo_y, hi_y = (F.lit(v) for v in ranges)
 
     def bin_of(v: Column, lo: Column, hi: Column) -> Column:
         width = (hi - lo) / bins

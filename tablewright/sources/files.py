@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,26 +169,26 @@ def audit_written(spark: SparkSession, source: DataFrame, path: str, schema: T.S
 
     One row: row and column counts of both sides, rows missing from and extra in
     the written copy (as multisets, NULLs equal), and ``matches``. Fails when the
-    output is absent.
+    output is absent. The source is computed once (persisted while it is
+    compared) and the counts are returned as a one-row table.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"written output is absent: {path}")
     schema = schema or source.schema
     back = read_csv(spark, path, schema) if fmt == "csv" else read_parquet(spark, path, schema)
-    src = source.select(*[F.col(f"`{c}`") for c in back.columns])
-    count = F.count(F.lit(1))
-    out = spark.range(1).select(
-        source.agg(count).scalar().alias("source_rows"),
-        back.agg(count).scalar().alias("written_rows"),
-        F.lit(len(source.columns)).alias("source_columns"),
-        F.lit(len(back.columns)).alias("written_columns"),
-        src.exceptAll(back).agg(count).scalar().alias("missing_rows"),
-        back.exceptAll(src).agg(count).scalar().alias("extra_rows"),
-    )
-    return out.withColumn(
-        "matches",
-        (F.col("source_rows") == F.col("written_rows")) & (F.col("source_columns") == F.col("written_columns"))
-        & (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+    shared = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        src = shared.select(*[F.col(f"`{c}`") for c in back.columns])
+        source_rows, written_rows = shared.count(), back.count()
+        missing, extra = src.exceptAll(back).count(), back.exceptAll(src).count()
+    finally:
+        shared.unpersist()
+    matches = (source_rows == written_rows and len(source.columns) == len(back.columns)
+               and missing == 0 and extra == 0)
+    return spark.createDataFrame(
+        [(source_rows, written_rows, len(source.columns), len(back.columns), missing, extra, matches)],
+        "source_rows BIGINT, written_rows BIGINT, source_columns INT, written_columns INT, missing_rows BIGINT, "
+        "extra_rows BIGINT, matches BOOLEAN")
 
 
 def shape_of(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "csv") -> DataFrame:
