@@ -285,17 +285,18 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     """Split each key's events into sessions broken by gaps longer than ``gap_minutes``.
 
     Returns ``(key, session_number, session_start, session_end, requests)``; a gap of
-    exactly ``gap_minutes`` continues the session. Events are first collapsed to
-    one row per ``(key, timestamp)`` with a count, then windowed per
-    ``(key, chunk_unit of time)``: a very busy key is spread over many tasks and a
-    window partition holds at most one row per distinct instant of one chunk.
+    exactly ``gap_minutes`` continues the session. Events are hash-partitioned
+    once by ``(key, chunk_unit of time)``; within that partitioning they are
+    collapsed to one row per ``(key, timestamp)`` with a count and windowed, so a
+    very busy key is spread over many tasks and a window partition holds at
+    most one row per distinct instant of one chunk.
     Session starts at chunk borders and the count of earlier sessions are carried
     over by a window over one row per chunk.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     gk, ck = "_gk", "_ck"
-    points = (df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_events"))
-              .withColumns({gk: F.struct(key), ck: F.date_trunc(chunk_unit, F.col(ts))}))
+    keyed = df.select(F.struct(key).alias(gk), F.date_trunc(chunk_unit, F.col(ts)).alias(ck), key, ts)
+    points = keyed.repartition(gk, ck).groupBy(gk, ck, key, ts).agg(F.count(F.lit(1)).alias("_events"))
     w = Window.partitionBy(gk, ck).orderBy(ts)
     prev = F.lag(ts).over(w)
     rows = points.withColumn("_inner", F.when(prev.isNotNull() & (F.col(ts) > prev + gap), 1).otherwise(0))
