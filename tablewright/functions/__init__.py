@@ -25,6 +25,7 @@ from tablewright.functions.text import (
     duration_minutes,
     extract_number,
     flag_equals,
+    normalize_path,
     rating_count,
     rating_stars,
     replace_text,
@@ -46,6 +47,7 @@ __all__ = [
     "month_label",
     "month_start",
     "nan_to_null",
+    "normalize_path",
     "parse_date",
     "parse_date_or_sentinel",
     "parse_date_two_digit_year",

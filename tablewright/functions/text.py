@@ -112,3 +112,9 @@ def duration_minutes(col: Column | str, under_a_minute: str = "Less than 1 minut
     hours = F.coalesce(_extract(c, r"(\d+) hr").cast("bigint"), F.lit(0).cast("bigint"))
     minutes = F.coalesce(_extract(c, r"(\d+) min").cast("bigint"), F.lit(0).cast("bigint"))
     return F.when(c == F.lit(under_a_minute), F.lit(1).cast("bigint")).otherwise(hours * 60 + minutes)
+
+
+def normalize_path(col: Column | str) -> Column:
+    """URL path folded to one spelling: lower case, query string and trailing slashes removed ("/" stays)."""
+    no_query = F.regexp_replace(F.lower(_c(col)), r"\?.*$", "")
+    return F.regexp_replace(no_query, r"(.)/+$", "$1")

@@ -7,7 +7,8 @@ employees (anti joins), employees with department and every salary record
 (three tables), employees without salary, each employee's direct manager
 (self join) and the mean salary per department name (aggregate over the join,
 keeping the NULL group). Further reports give each employee's current salary,
-headcount and payroll per department, and the top of each management chain.
+headcount and payroll per department, the top of each management chain and
+each employee's salary changes over time.
 
 The departments table is a small fixed lookup and is broadcast once its row
 bound is checked; the other joins are left to Catalyst and AQE.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.aggregates import mean_rounded
 from tablewright.operators.joins import chain_tops, childless, orphans, parent_lookup, small_side
+from tablewright.operators.windows import ordered_within_groups
 from tablewright.sources.files import read_parquet, write_outputs
 
 # Declared schemas of the three inputs.
@@ -110,6 +112,21 @@ def current_salary(employees: DataFrame, salaries: DataFrame) -> DataFrame:
                          F.col("_m.effective_date").alias("effective_date"))
 
 
+def salary_changes(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Each known employee's distinct salary records in date order with the change from the previous one.
+
+    Records are ordered by ``(effective_date, salary)``; the sequence is computed
+    per employee in yearly chunks, so an employee with a long history is not
+    one window partition.
+    """
+    known = salaries.join(employees.select("employee_id"), "employee_id", "left_semi").dropDuplicates()
+    chunked = known.withColumn("_year", F.year("effective_date"))
+    out = ordered_within_groups(chunked, ["employee_id"], "_year", ["effective_date", "salary"],
+                                previous={"previous_salary": "salary"})
+    return out.select("employee_id", "effective_date", "salary", "previous_salary",
+                      (F.col("salary") - F.col("previous_salary")).alias("salary_change"))
+
+
 def department_payroll(employees: DataFrame, departments: DataFrame, salaries: DataFrame) -> DataFrame:
     """Headcount, paid employees, payroll and mean current salary per department (empty ones included)."""
     current = current_salary(employees, salaries)
@@ -199,6 +216,11 @@ def current_salary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_salary(e, s)
 
 
+def salary_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e, _, s = load_tables(spark, tables_dir)
+    return salary_changes(e, s)
+
+
 def department_payroll_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return department_payroll(*load_tables(spark, tables_dir))
 
@@ -272,6 +294,13 @@ SELECT d.department_id, d.department_name, coalesce(x.headcount, 0)::BIGINT AS h
 FROM departments d LEFT JOIN x ON d.department_id = x.department_id
 """
 
+SALARY_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT s.* FROM salaries s SEMI JOIN employees e ON s.employee_id = e.employee_id)
+SELECT employee_id, effective_date, salary, lag(salary) OVER w AS previous_salary,
+       salary - lag(salary) OVER w AS salary_change
+FROM s WINDOW w AS (PARTITION BY employee_id ORDER BY effective_date, salary)
+"""
+
 REPORTING_CHAIN_SQL = """
 WITH RECURSIVE walk(start_id, cur, levels, path) AS (
   SELECT employee_id, employee_id, 0, [employee_id] FROM employees

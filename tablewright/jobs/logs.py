@@ -5,7 +5,8 @@ happen and which endpoints are slow": an overall summary, requests by method,
 status and endpoint, errors by endpoint, latency per endpoint, the hourly
 trend, the latency ranking and the gap between neighbouring ranks. Further
 analyses cover daily error rates, approximate daily users, latency
-percentiles, top users, user sessions and late-arriving rows.
+percentiles, top users, user sessions, late-arriving rows and traffic per
+endpoint with its spelling variants folded together.
 
 All counts include re-sent copies unless a job says otherwise; endpoints and
 methods are compared as exact text. The log is read with a declared schema and
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import normalize_path
 from tablewright.operators.aggregates import mean_rounded
 from tablewright.operators.windows import sessionize
 from tablewright.plans.reports import run_reports
@@ -140,6 +142,14 @@ def run_log_reports(spark: SparkSession, logs_path: str, out_dir: str) -> dict[s
 
 # ---------------------------------------------------------------- further analyses
 
+def requests_by_normalized_endpoint(logs: DataFrame) -> DataFrame:
+    """Requests per endpoint with its spelling variants folded together (case, trailing slash,
+    query string), and how many raw spellings each one had."""
+    return (logs.groupBy(normalize_path("endpoint").alias("endpoint")).agg(
+        F.count(F.lit(1)).alias("total_requests"), F.count_distinct("endpoint").alias("variants"))
+        .orderBy(F.col("total_requests").desc(), "endpoint"))
+
+
 def daily_error_rate(logs: DataFrame) -> DataFrame:
     """Requests, server errors (status >= 500) and their ratio per day and endpoint."""
     return (logs.groupBy(F.to_date("timestamp").alias("day"), "endpoint").agg(
@@ -233,6 +243,10 @@ def endpoint_rank_gap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endpoint_rank_gap(_logs(spark, tables_dir))
 
 
+def requests_by_normalized_endpoint_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests_by_normalized_endpoint(_logs(spark, tables_dir))
+
+
 def daily_error_rate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_error_rate(_logs(spark, tables_dir))
 
@@ -316,6 +330,12 @@ gap AS (
 SELECT *, avg_response_time_ms - previous_avg_response_time AS difference_vs_previous FROM gap
 """
 
+REQUESTS_BY_NORMALIZED_ENDPOINT_SQL = r"""
+SELECT regexp_replace(regexp_replace(lower(endpoint), '\?.*$', ''), '(.)/+$', '\1') AS endpoint,
+       count(*)::BIGINT AS total_requests, count(DISTINCT endpoint)::BIGINT AS variants
+FROM server_logs GROUP BY 1 ORDER BY total_requests DESC
+"""
+
 DAILY_ERROR_RATE_SQL = """
 SELECT timestamp::DATE AS day, endpoint, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status_code >= 500)::BIGINT AS server_errors,

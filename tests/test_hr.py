@@ -21,6 +21,7 @@ CASES = [
     (hr.current_salary_query, hr.CURRENT_SALARY_SQL),
     (hr.department_payroll_query, hr.DEPARTMENT_PAYROLL_SQL),
     (hr.reporting_chain_query, hr.REPORTING_CHAIN_SQL),
+    (hr.salary_changes_query, hr.SALARY_CHANGES_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ EXACT = [
     (logs.top_users_query, logs.TOP_USERS_SQL),
     (logs.user_sessions_query, logs.USER_SESSIONS_SQL),
     (logs.late_rows_query, logs.LATE_ROWS_SQL),
+    (logs.requests_by_normalized_endpoint_query, logs.REQUESTS_BY_NORMALIZED_ENDPOINT_SQL),
 ]
 
 
@@ -128,3 +129,10 @@ def test_quarantine_writes_both_tables(spark, sf0001, scratch):
     logs.quarantine_late_rows(spark, path, f"{scratch}/late", f"{scratch}/on_time")
     total = spark.read.parquet(path).count()
     assert spark.read.parquet(f"{scratch}/late").count() + spark.read.parquet(f"{scratch}/on_time").count() == total
+
+
+def test_normalized_endpoints_fold_spelling_variants(spark):
+    rows = [("/home",), ("/HOME",), ("/home/",), ("/home?ref=mail",), ("/",), ("/api/x//",)]  # made-up paths
+    df = spark.createDataFrame(rows, "endpoint STRING")
+    got = {r.endpoint: (r.total_requests, r.variants) for r in logs.requests_by_normalized_endpoint(df).collect()}
+    assert got == {"/home": (4, 4), "/": (1, 1), "/api/x": (1, 1)}
