@@ -145,3 +145,31 @@ def test_describe_keeps_a_row_for_an_empty_column(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, float("nan"))], "x DOUBLE, y DOUBLE")
     rows = {r.column_name: r for r in profile.describe_numeric(df, ["x", "y"]).collect()}
     assert rows["y"]["count"] == 0 and rows["y"]["mean"] is None and rows["x"]["count"] == 2
+
+
+@pytest.mark.parametrize("seed,max_rows", [(1, 10**9), (2, 3), (3, 1)])
+def test_ordered_within_groups_matches_brute_force(spark, seed, max_rows):
+    import datetime as dt
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(400):
+        group = rng.choice(["a", "b", "c", None])
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(6))
+        rows.append((i, group, day, rng.choice([None, 1, 5, 10])))
+    df = spark.createDataFrame(rows, "id BIGINT, g STRING, d DATE, v BIGINT")
+    out = windows.ordered_within_groups(df, ["g"], "d", ["id"], number="n", running_sum=("v", "run"),
+                                        previous={"prev": "v"}, following={"next": "id"},
+                                        max_chunk_rows=max_rows, split_sample=1.0)
+    got = {r.id: (r.n, r.run, r.prev, r.next) for r in out.collect()}
+    expected = {}
+    for g in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        total = None
+        for pos, r in enumerate(seq):
+            if r[3] is not None:
+                total = (total or 0) + r[3]
+            prev = seq[pos - 1][3] if pos else None
+            nxt = seq[pos + 1][0] if pos + 1 < len(seq) else None
+            expected[r[0]] = (pos + 1, total, prev, nxt)
+    assert got == expected
