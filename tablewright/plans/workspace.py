@@ -2,8 +2,9 @@
 
 Intermediate data goes under the shared checkpoint folder the cluster names in
 ``spark.checkpoint.dir`` (read from the session), never a machine-local temp
-folder. Only when the setting is absent (a local run or a test) is a fresh
-local folder created and registered as the checkpoint directory.
+folder. Only when the setting is absent in a local-mode session (a laptop run
+or a test) is a fresh local folder created and registered; on a cluster a
+missing setting is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or an "
+                           "object store); jobs keep intermediate data there")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
