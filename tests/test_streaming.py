@@ -113,3 +113,22 @@ def test_late_rows_follow_arrival_order(spark):
     assert sorted(r.timestamp for r in late.collect()) == [T0 + dt.timedelta(minutes=30)]
     assert on_time.count() == 3
     assert F is not None
+
+
+def test_minute_windows_ignore_daylight_saving_of_the_session(spark, scratch):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = dt.datetime(2024, 3, 10, 2, 30, 15)  # a wall-clock time that does not exist in New York
+        later = gap + dt.timedelta(days=10)
+        rows = [(gap, "/a", "GET", 200, 1, "U", "ip", "ua", gap),  # made-up requests
+                (gap + dt.timedelta(minutes=1), "/a", "GET", 503, 1, "U", "ip", "ua", gap),
+                (later, "/b", "GET", 200, 1, "U", "ip", "ua", later)]
+        _land(spark, rows, f"{scratch}/landing")
+        jobs.run_minute_counts(spark, f"{scratch}/landing", LOG_SCHEMA, f"{scratch}/out", f"{scratch}/ckpt")
+        got = sorted((r.window_start, r.window_end, r.requests, r.server_errors)
+                     for r in spark.read.parquet(f"{scratch}/out").collect())
+        assert got == [(dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 31), 1, 0),
+                       (dt.datetime(2024, 3, 10, 2, 31), dt.datetime(2024, 3, 10, 2, 32), 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
