@@ -126,3 +126,20 @@ def test_right_closed_bins(spark):
                                below="Under 18", above="Over 65", missing="Unknown")
     assert [r[0] for r in df.select(expr).collect()] == ["Under 18", "18-25", "18-25", "56-65", "Over 65",
                                                            "Unknown"]
+
+
+def test_exact_rounding_agrees_with_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**9)), min_size=1, max_size=30))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "n BIGINT, d BIGINT")
+        got = [r[0] for r in df.select(tw.ratio_rounded_half_up("n", "d")).collect()]
+        want = [float((Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for n, d in pairs]
+        assert got == want
+
+    check()
