@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import normalize_path
 from tablewright.operators.aggregates import mean_rounded
+from tablewright.operators.select import where_compare
 from tablewright.operators.windows import sessionize
 from tablewright.plans.reports import run_reports
 from tablewright.sources.files import read_parquet
@@ -77,7 +78,7 @@ def requests_by_endpoint(logs: DataFrame) -> DataFrame:
 
 def errors_by_endpoint(logs: DataFrame) -> DataFrame:
     """Requests with status 400 or above per endpoint; endpoints without errors are absent."""
-    return (logs.where(F.col("status_code") >= 400).groupBy("endpoint")
+    return (where_compare(logs, "status_code", ">=", 400).groupBy("endpoint")
             .agg(F.count(F.lit(1)).alias("total_errors"))
             .orderBy(F.col("total_errors").desc(), "endpoint"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.numbers import round_half_even
 from tablewright.operators.clean import column_means
+from tablewright.operators.select import where_compare
 from tablewright.sources.database import read_sql_table
 from tablewright.sources.files import read_parquet, shape_of, write_csv
 
@@ -43,7 +44,7 @@ def clean_sales(sales: DataFrame, extra: DataFrame, threshold: float = BIG_WEEK)
         else:
             fills[f.name] = F.coalesce(F.col(f.name), F.bround(mean, 0).cast(f.dataType))
     filled = joined.withColumns(fills).withColumn("Month", F.month("Date").cast("int"))
-    return filled.where(F.col("Weekly_Sales") > threshold).select(*CLEAN_COLUMNS)
+    return where_compare(filled, "Weekly_Sales", ">", threshold).select(*CLEAN_COLUMNS)
 
 
 def avg_sales_by_month(clean: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ def split_table(df: DataFrame, key: str, parts: Mapping[str, Sequence[str]]) ->
     return {name: select_columns(df, [key, *cols]) for name, cols in parts.items()}
 
 
+# Comparison operators accepted by where_compare.
+_COMPARISONS = {
+    ">": lambda c, v: c > v, ">=": lambda c, v: c >= v, "<": lambda c, v: c < v, "<=": lambda c, v: c <= v,
+    "==": lambda c, v: c == v,
+}
+
+
+def where_compare(df: DataFrame, column: str, op: str, value) -> DataFrame:
+    """Threshold filter (``column op value``); rows where the column is NULL are dropped, as in SQL."""
+    if op not in _COMPARISONS:
+        raise ValueError(f"unsupported comparison {op!r}; expected one of {sorted(_COMPARISONS)}")
+    return df.where(_COMPARISONS[op](F.col(column), F.lit(value)))
+
+
 def where_not_equal(df: DataFrame, column: str, value) -> DataFrame:
     """Drop rows equal to ``value``; rows where the column is NULL are kept."""
     return df.where(~F.col(column).eqNullSafe(F.lit(value)))

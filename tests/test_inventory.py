@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates, clean, select, windows
@@ -96,3 +97,11 @@ def test_csv_table_and_catalog_table(spark, scratch):
     assert spark.sql("SELECT count(*) FROM people_csv WHERE name IS NULL").collect()[0][0] == 1
     save_table(df, "people_table", f"{scratch}/people_table")
     assert read_sql_table(spark, "people_table").count() == 3
+
+
+def test_threshold_filter(spark):
+    df = spark.createDataFrame([(399,), (400,), (None,), (500,)], "s INT")
+    assert sorted(r.s for r in select.where_compare(df, "s", ">=", 400).collect()) == [400, 500]
+    assert [r.s for r in select.where_compare(df, "s", ">", 499).collect()] == [500]
+    with pytest.raises(ValueError):
+        select.where_compare(df, "s", "!~", 1)
