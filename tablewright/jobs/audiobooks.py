@@ -47,6 +47,7 @@ CLEAN_COLUMNS = ["name", "author", "narrator", "releasedate", "language", "price
 
 
 def load_catalogue(spark: SparkSession, path: str, view: str = "audiobooks") -> DataFrame:
+    """Read the raw catalogue with its declared schema and register it as a named view."""
     df = read_parquet(spark, path, CATALOGUE_SCHEMA)
     df.createOrReplaceTempView(view)
     return df

@@ -40,6 +40,7 @@ CATEGORICAL = ["job", "marital", "education", "credit_default", "mortgage", "pre
 
 
 def load_campaign(spark: SparkSession, path: str, view: str = "bank_marketing") -> DataFrame:
+    """Read the campaign file with its declared schema and register it as a named view."""
     df = read_parquet(spark, path, CAMPAIGN_SCHEMA)
     df.createOrReplaceTempView(view)
     return df
@@ -145,6 +146,7 @@ def outcome_pipeline(raw: DataFrame) -> Pipeline:
 
 
 def with_label(raw: DataFrame) -> DataFrame:
+    """Add the numeric label: 1.0 when the client said yes, else 0.0."""
     return raw.withColumn("label", flag_equals("campaign_outcome", "yes").cast("double"))
 
 

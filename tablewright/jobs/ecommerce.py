@@ -43,6 +43,7 @@ CLEAN_SCHEMA = ("order_id BIGINT, customer_id STRING, product STRING, category S
 
 
 def load_orders(spark: SparkSession, path: str, view: str = "ecommerce_orders") -> DataFrame:
+    """Read the raw export with its declared schema and register it as a named view."""
     df = read_parquet(spark, path, ORDERS_SCHEMA)
     df.createOrReplaceTempView(view)
     return df

@@ -33,6 +33,7 @@ _ORDER_COLUMNS = ["customer_id", "customer_name", "order_id", "order_date", "pro
 
 
 def load_orders(spark: SparkSession, path: str, view: str = "shop_orders") -> DataFrame:
+    """Read the orders with their declared schema and register them as a named view."""
     df = read_parquet(spark, path, ORDERS_SCHEMA)
     df.createOrReplaceTempView(view)
     return df

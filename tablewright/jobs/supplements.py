@@ -50,6 +50,7 @@ MERGED_COLUMNS = ["user_id", "date", "email", "user_age_group", "experiment_name
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Read the four inputs with declared schemas and register each as a named view."""
     tables = {}
     for name, schema in (("user_health", HEALTH_SCHEMA), ("supplement_usage", USAGE_SCHEMA),
                          ("experiments", EXPERIMENTS_SCHEMA), ("user_profiles", PROFILES_SCHEMA)):

@@ -20,6 +20,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Remove columns; absent names are ignored."""
     return df.drop(*columns)
 
 
@@ -81,6 +82,7 @@ def where_contains(df: DataFrame, column: str, pattern: str, regex: bool = True)
 
 
 def where_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is NULL."""
     return df.where(F.col(column).isNull())
 
 
