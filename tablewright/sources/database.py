@@ -17,11 +17,11 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
-                properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Smallest and largest value of a numeric column, computed inside the database."""
+                properties: dict[str, str] | None = None) -> tuple[int, int] | None:
+    """Smallest and largest value of a numeric column, computed inside the database (None when empty)."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=properties or {}).collect()[0]
-    return int(row["LO"] if "LO" in row.asDict() else row["lo"]), int(row["HI"] if "HI" in row.asDict() else row["hi"])
+    lo, hi = spark.read.jdbc(url, query, properties=properties or {}).collect()[0]
+    return None if lo is None else (int(lo), int(hi))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str, num_partitions: int,
@@ -31,7 +31,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     The bounds only shape the slices: the first and last slice are open-ended,
     so every row is read exactly once.
     """
-    lo, hi = jdbc_bounds(spark, url, table, partition_column, properties)
+    bounds = jdbc_bounds(spark, url, table, partition_column, properties)
+    if bounds is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    lo, hi = bounds
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=num_partitions, properties=properties or {})
 
