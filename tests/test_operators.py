@@ -173,3 +173,31 @@ def test_ordered_within_groups_matches_brute_force(spark, seed, max_rows):
             nxt = seq[pos + 1][0] if pos + 1 < len(seq) else None
             expected[r[0]] = (pos + 1, total, prev, nxt)
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_sessionize_matches_brute_force(spark, seed):
+    import datetime as dt
+
+    rng = random.Random(seed)
+    rows = []
+    for user in ("u1", "u2", "u3"):
+        t = dt.datetime(2024, 1, 1, 22, 0, 0)
+        for _ in range(rng.randrange(5, 40)):
+            t += dt.timedelta(minutes=rng.choice([0, 1, 29, 30, 31, 90, 600]), seconds=rng.choice([0, 0, 1]))
+            rows.append((user, t))
+    df = spark.createDataFrame(rows, "u STRING, ts TIMESTAMP_NTZ")
+    got = sorted(tuple(r) for r in windows.sessionize(df, "u", "ts", 30).collect())
+    expected = []
+    for user in sorted({u for u, _ in rows}):
+        times = sorted(t for u, t in rows if u == user)
+        number, start, prev, count = 0, None, None, 0
+        for t in times:
+            if prev is None or t - prev > dt.timedelta(minutes=30):
+                if prev is not None:
+                    expected.append((user, number, start, prev, count))
+                number, start, count = number + 1, t, 0
+            count += 1
+            prev = t
+        expected.append((user, number, start, prev, count))
+    assert got == sorted(expected)
