@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import SparkSession
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tablewright", description=__doc__.splitlines()[0])
     p.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs (off by default)")
+    p.add_argument("--input-gb", type=float, default=None,
+                   help="size shuffle partitions, scan splits and AQE for this much input on the session's executors")
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("log-reports", help="nine request-log reports as CSV folders")
@@ -65,12 +68,30 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _memory_gb(text: str) -> float:
+    """GiB in a Spark memory setting such as ``4g``, ``4096m`` or ``8gb``."""
+    match = re.fullmatch(r"\s*(\d+(?:\.\d+)?)\s*([kmgt]?)b?\s*", text.lower())
+    if not match:
+        return 4.0
+    scale = {"k": 1 / 1024**2, "m": 1 / 1024, "g": 1.0, "t": 1024.0, "": 1 / 1024**3}[match.group(2)]
+    return float(match.group(1)) * scale
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = (SparkSession.builder.appName(f"tablewright-{args.command}")
              .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     from tablewright.jobs import audiobooks, bank, ecommerce, energy, hr, logs, retail, sales
 
+    if args.input_gb:
+        from tablewright.plans.settings import apply_settings, cluster_settings
+
+        conf = spark.sparkContext.getConf()
+        apply_settings(spark, cluster_settings(
+            int(args.input_gb * 1024**3), int(conf.get("spark.executor.instances", "1")),
+            int(conf.get("spark.executor.cores", str(spark.sparkContext.defaultParallelism))),
+            _memory_gb(conf.get("spark.executor.memory", "4g"))))
+
     if args.command == "log-reports":
         result = logs.run_log_reports(spark, args.logs, args.out)
     elif args.command == "late-rows":
