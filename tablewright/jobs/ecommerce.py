@@ -102,13 +102,16 @@ def run_etl(spark: SparkSession, orders_path: str, out_dir: str) -> dict[str, Da
         table.count()
     clean = clean_orders(raw).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")
-    write_csv(clean, f"{base}/clean_orders.csv")
-    write_parquet(clean, f"{base}/clean_orders.parquet")
-    write_csv(sales_by_customer(clean), f"{base}/top_customers.csv")
-    write_csv(quantity_by_product(clean), f"{base}/top_products.csv")
-    write_csv(sales_by_month(clean), f"{base}/sales_by_month.csv")
+    try:
+        write_csv(clean, f"{base}/clean_orders.csv")
+        write_parquet(clean, f"{base}/clean_orders.parquet")
+        write_csv(sales_by_customer(clean), f"{base}/top_customers.csv")
+        write_csv(quantity_by_product(clean), f"{base}/top_products.csv")
+        write_csv(sales_by_month(clean), f"{base}/sales_by_month.csv")
+        audit = audit_written(spark, clean, f"{base}/clean_orders.csv")
+    finally:
+        clean.unpersist()
     sizes = footprint(spark, {"csv": f"{base}/clean_orders.csv", "parquet": f"{base}/clean_orders.parquet"})
-    audit = audit_written(spark, clean, f"{base}/clean_orders.csv")
     return {**{f"profile_{k}": v for k, v in profile.items()}, "footprint": sizes, "audit": audit}
 
 

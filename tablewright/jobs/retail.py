@@ -62,8 +62,11 @@ def run_retail(spark: SparkSession, sales_table: str, extra_path: str, out_dir:
     extra = read_parquet(spark, extra_path)
     clean = clean_sales(sales, extra).cache()
     base = out_dir.rstrip("/")
-    write_csv(clean, f"{base}/clean_data.csv")
-    write_csv(avg_sales_by_month(clean), f"{base}/agg_data.csv")
+    try:
+        write_csv(clean, f"{base}/clean_data.csv")
+        write_csv(avg_sales_by_month(clean), f"{base}/agg_data.csv")
+    finally:
+        clean.unpersist()
     shapes = [shape_of(spark, f"{base}/{n}.csv", None).withColumn("output", F.lit(n))
               for n in ("clean_data", "agg_data")]
     return shapes[0].unionByName(shapes[1])
