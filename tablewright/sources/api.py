@@ -51,9 +51,14 @@ def land_payloads(payloads: DataFrame, landing_dir: str, id_col: str = "payload_
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``(payload_id, body)`` of every landed payload, each file read whole."""
-    return (spark.read.option("wholetext", "true").text(landing_dir)
-            .select(F.col("payload_id"), F.col("value").alias("body")))
+    """``(payload_id, body)`` of every landed payload, each file read whole.
+
+    The text writer ends every file with one line separator after the body;
+    exactly that one is removed, so the body comes back byte for byte.
+    """
+    value = F.col("value")
+    body = F.when(value.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
+    return spark.read.text(landing_dir, wholetext=True).select(F.col("payload_id"), body.alias("body"))
 
 
 def parse_records(landed: DataFrame, array_schema: T.ArrayType) -> DataFrame:

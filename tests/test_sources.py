@@ -104,3 +104,15 @@ def test_run_countries_writes_clean_table_and_analytics(spark, scratch):
     assert report[("row_count", "")] == 2 and report[("column_count", "")] == 10
     assert report[("null_count", "area")] == 1 and report[("region_count", "North")] == 2
     assert report[("duplicate_code", "country_code")] == 0
+
+
+def test_multi_line_payloads_land_untouched_and_parse(spark, scratch):
+    def pretty(url: str, timeout: float) -> str:
+        page = int(url.rsplit("/", 1)[1])
+        return json.dumps(RECORDS if page == 0 else [], indent=2, ensure_ascii=False) + "\n"
+
+    payloads = api.fetch_payloads(_requests(spark), pretty)
+    clean = countries.land_and_clean(spark, payloads, f"{scratch}/landing")
+    assert sorted(r.country_name for r in clean.collect()) == ["Alpha", "Beta"]
+    landed = {r.payload_id: r.body for r in api.read_landed(spark, f"{scratch}/landing").collect()}
+    assert landed[0] == json.dumps(RECORDS, indent=2, ensure_ascii=False) + "\n"
