@@ -33,7 +33,6 @@ LENGTH = 100
 GRAM = 32
 BATCHES = 2
 MOST_BROADCAST_ROWS = 2_000_000
-MOST_BROADCAST_KEYS = 4_000_000
 
 
 def rolling(texts: ta.Texts, n: int) -> np.ndarray:
@@ -195,8 +194,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, b
     root = scratch_dir(spark, "repeated-passages")
     wanted.write.parquet(f"{root}/wanted")
     wanted = spark.read.parquet(f"{root}/wanted")
-    n_keys = wanted.agg(F.sum(F.size("keys"))).first()[0] or 0
-    around = (docs.join(F.broadcast(wanted) if n_keys <= MOST_BROADCAST_KEYS else wanted, "id")
+    around = (docs.join(small_side(wanted.select("id"), MOST_BROADCAST_ROWS), "id", "left_semi").join(wanted, "id")
               .select("id", "text", "keys").mapInArrow(
                   _surroundings(length, gram), f"key bigint, id {kind}, low bigint, bytes binary"))
     runs = (around.repartition("key").sortWithinPartitions("key", "id", "low")
@@ -238,9 +236,15 @@ def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col
     single = marked.where(~F.col("_copy")).select(F.col(id_col).alias("id"), body.alias("text"))
     passages = repeated_passages(single, length, batches=batches).select(F.col("id").alias("_id"), "cuts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("_n").cast("long").alias("end")))
-    return (marked.join(small_side(passages, MOST_BROADCAST_ROWS), F.col(id_col) == F.col("_id"), "left")
-            .withColumn("_cuts", F.when(F.col("_copy"), F.when(F.col("_n") >= length, whole)).otherwise(F.col("cuts")))
-            .select(*[docs[c] for c in docs.columns], "_cuts"))
+    # Only ids are sent to every task; of the texts, only those that lose a passage are shuffled to their cuts.
+    ids = small_side(passages.select(F.col("_id").alias("_some")), MOST_BROADCAST_ROWS)
+    same = F.col(id_col) == F.col("_some")
+    searched = marked.where(~F.col("_copy"))
+    cut_whole = F.when(F.col("_copy") & (F.col("_n") >= length), whole)
+    kept = [*docs.columns, "_cuts"]
+    return (searched.join(ids, same, "left_semi").join(passages, F.col(id_col) == F.col("_id"))
+            .withColumn("_cuts", F.col("cuts")).select(kept)
+            .unionByName(marked.join(ids, same & ~F.col("_copy"), "left_anti").withColumn("_cuts", cut_whole).select(kept)))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, id_col: str = "doc_id",
