@@ -28,6 +28,9 @@ from tablewright.sources.files import read_parquet
 from tablewright.streaming.late import split_late_rows
 
 # Declared schema of the landed request log.
+# Base-2 logarithm of the buckets of a distinct-user sketch.
+SKETCH_SIZE = 14
+
 LOG_SCHEMA = (
     "timestamp TIMESTAMP_NTZ, endpoint STRING, method STRING, status_code INT, response_time_ms BIGINT, "
     "user_id STRING, ip_address STRING, user_agent STRING, received_at TIMESTAMP_NTZ"
@@ -159,16 +162,22 @@ def daily_error_rate(logs: DataFrame) -> DataFrame:
     ).withColumn("error_rate", F.col("server_errors") / F.col("requests")))
 
 
-def daily_unique_users_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and HyperLogLog++ distinct users per day.
-
-    The sketch is mergeable (partial aggregates per partition, merged per day)
-    and its relative standard deviation ``rsd`` keeps daily counts well within 5%.
-    """
+def daily_user_sketches(logs: DataFrame) -> DataFrame:
+    """Requests and a mergeable sketch of the distinct users per day, for days that are counted in parts."""
     return logs.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
-    )
+        F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("users"))
+
+
+def combine_user_sketches(parts: DataFrame) -> DataFrame:
+    """Requests and approximate distinct users per day from any number of sketch tables put together."""
+    return parts.groupBy("day").agg(
+        F.sum("requests").alias("requests"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), F.lit(0)).cast("bigint").alias("approx_users"))
+
+
+def daily_unique_users_approx(logs: DataFrame) -> DataFrame:
+    """Exact requests and approximate distinct users per day (standard error below 1%)."""
+    return combine_user_sketches(daily_user_sketches(logs))
 
 
 def latency_percentiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:

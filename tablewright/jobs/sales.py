@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
+from tablewright.operators.joins import small_side
 from tablewright.operators.windows import ordered_within_groups, rank_by_value, with_group_mean
 from tablewright.plans.reports import run_reports
 from tablewright.sources.files import read_parquet
@@ -176,6 +177,33 @@ def customer_monthly_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 _W = "PARTITION BY customer_id ORDER BY order_date, order_id"
 _COLS = "customer_id, customer_name, order_id, order_date, product, sales"
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers who order again, by month of their first order and months since then."""
+    month = F.trunc("order_date", "month")
+    monthly = orders.groupBy("customer_id", month.alias("month")).agg(F.sum("sales").alias("sales"))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    active = (monthly.join(first, "customer_id")
+              .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+              .agg(F.count("*").alias("active_customers"), F.sum("sales").alias("total_sales")))
+    return active.join(small_side(sizes), "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
+def cohort_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_retention(spark.read.parquet(f"{tables_dir}/shop_orders.parquet"))
+
+
+COHORT_RETENTION_SQL = """
+WITH f AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM shop_orders GROUP BY 1),
+n AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, o.order_date)::INT AS months_since, n.cohort_size,
+       count(DISTINCT o.customer_id)::BIGINT AS active_customers,
+       count(DISTINCT o.customer_id) / n.cohort_size AS retention, sum(o.sales)::BIGINT AS total_sales
+FROM shop_orders o JOIN f USING (customer_id) JOIN n ON n.cohort_month = f.cohort_month GROUP BY 1, 2, 3
+"""
+
 PURCHASE_NUMBER_SQL = f"""
 SELECT {_COLS}, (row_number() OVER ({_W}))::INT AS purchase_number FROM shop_orders
 """

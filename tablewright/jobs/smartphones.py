@@ -9,6 +9,8 @@ a variable, one per OS, are reduced to two-dimensional bin counts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tablewright.operators.profile import check_not_null, scatter_bins
 from tablewright.operators.select import derive_columns, select_columns
 from tablewright.sources.files import read_by_suffix
 
+LOGGER = logging.getLogger(__name__)
+
 # Columns of the prepared table, in order.
 PHONE_COLUMNS = ["brand_name", "os", "price", "avg_rating", "processor_speed", "battery_capacity", "screen_size"]
 
@@ -31,14 +35,20 @@ def prepare(phones: DataFrame, price_divisor: float = 100.0) -> DataFrame:
     return derive_columns(kept, {"price": F.col("price") / price_divisor})
 
 
-def prepare_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read a ``.csv`` or ``.parquet`` phone file (other suffixes fail) and prepare it.
+def required_check(prepared: DataFrame) -> DataFrame:
+    """NULLs per required column (all but ``avg_rating``) of the prepared table, and whether the column passes."""
+    return check_not_null(prepared, [c for c in PHONE_COLUMNS if c != "avg_rating"])
+
+
+def prepare_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ``.csv`` or ``.parquet`` phone file (other suffixes fail), prepare it and check it.
 
-    Returns ``(prepared, null_check)``; the check covers every column but ``avg_rating``.
+    NULLs in required columns are logged as a warning; no row is dropped for them.
     """
     prepared = prepare(read_by_suffix(spark, path, PHONE_SCHEMA))
-    check = check_not_null(prepared, [c for c in PHONE_COLUMNS if c != "avg_rating"])
-    return prepared, check
+    for row in required_check(prepared).where("not passed").collect():  # one row per column at most
+        LOGGER.warning("column %s of %s holds %d NULL values", row["column_name"], path, row["violations"])
+    return prepared
 
 
 def price_scatter_bins(prepared: DataFrame, x: str = "battery_capacity", bins: int = 20) -> DataFrame:

@@ -208,9 +208,9 @@ r AS (SELECT column_name,
              CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
              CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
       FROM cells GROUP BY 1),
-b AS (SELECT c.column_name, lo, (hi - lo) / 100 AS w,
-             least(floor((c.value - lo) / ((hi - lo) / 100)) + 1, 100)::INT AS bin
-      FROM cells c JOIN r USING (column_name))
+b AS (SELECT c.column_name, lo, (hi - lo) / 100 AS w, i::INT AS bin
+      FROM cells c JOIN r USING (column_name), range(1, 101) s(i)
+      WHERE c.value >= lo + (i - 1) * ((hi - lo) / 100) AND (c.value < lo + i * ((hi - lo) / 100) OR i = 100))
 SELECT column_name, bin, lo + (bin - 1) * w AS bin_start, lo + bin * w AS bin_end, count(*)::BIGINT AS count
 FROM b GROUP BY column_name, bin, lo, w
 """

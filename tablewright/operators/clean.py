@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.numbers import nan_to_null
+from tablewright.operators.joins import small_side
 
 
 def drop_nulls(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -60,11 +61,11 @@ def impute_group_mean(df: DataFrame, keys: Sequence[str], column: str) -> DataFr
     """Fill NULLs of ``column`` with the mean of its group.
 
     A group with no value, or a row with a NULL key, stays NULL. The group means
-    are a partial/final aggregate joined back on the keys; the join side is the
-    aggregate, so AQE broadcasts it when it turns out small.
+    are a partial/final aggregate; few groups are sent to every task, so the
+    rows are not shuffled by a key of few values.
     """
     means = df.groupBy(*keys).agg(F.avg(column).alias("_group_mean"))
-    return (df.join(means, list(keys), "left")
+    return (df.join(small_side(means), list(keys), "left")
             .withColumn(column, F.coalesce(F.col(column).cast("double"), F.col("_group_mean")))
             .drop("_group_mean")
             .select(*df.columns))

@@ -203,6 +203,18 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     ).select("column_name", "count", "unique", F.col("_top.value").alias("top"), F.col("_top._f").alias("freq"))
 
 
+def bin_number(value: Column, low: Column, width: Column, bins: int) -> Column:
+    """Bin b of ``bins`` that covers [low + (b - 1) * width, low + b * width); the last one also holds its end.
+
+    The division may round a value over a border, so it is compared with the
+    borders themselves and moved where needed.
+    """
+    near = F.floor((value - low) / width) + 1
+    exact = (F.when(value < low + (near - 1) * width, near - 1).when(value >= low + near * width, near + 1)
+             .otherwise(near))
+    return F.greatest(F.lit(1), F.least(exact, F.lit(bins))).cast("int")
+
+
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFrame:
     """Equal-width bin counts per numeric column; the last bin also holds the maximum.
 
@@ -216,7 +228,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFra
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     binned = cells.join(F.broadcast(ranges), "column_name").withColumn(
-        "bin", F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("int"))
+        "bin", bin_number(F.col("value"), F.col("_lo"), F.col("_w"), bins))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     return counts.join(F.broadcast(ranges), "column_name").select(
         "column_name", "bin",
@@ -239,7 +251,7 @@ def scatter_bins(df: DataFrame, group: str, x: str, y: str, bins: int = 20,
     def bin_of(v: Column, lo: Column, hi: Column) -> Column:
         width = (hi - lo) / bins
         return (F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(1))
-                .otherwise(F.least(F.floor((v - lo) / width) + 1, F.lit(bins))).cast("int"))
+                .otherwise(bin_number(v, lo, width, bins)).cast("int"))
 
     return (df.groupBy(F.col(group), bin_of(F.col(x), lo_x, hi_x).alias("x_bin"),
                        bin_of(F.col(y), lo_y, hi_y).alias("y_bin"))

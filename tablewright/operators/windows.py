@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablewright.functions.numbers import ratio_rounded_half_up
+from tablewright.operators.joins import small_side
+from tablewright.plans.workspace import scratch_dir
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -260,7 +262,7 @@ def with_group_mean(df: DataFrame, keys: Sequence[str], value: str, mean_out: st
     gk = "_gk"
     base = df.withColumn(gk, F.struct(*keys))
     sums = base.groupBy(gk).agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
-    joined = base.join(sums, gk, "inner")
+    joined = base.join(small_side(sums), gk, "inner")
     cols = {mean_out: F.when(F.col("_cnt") > 0, ratio_rounded_half_up(F.col("_sum"), F.col("_cnt"), places))}
     if diff_out:
         num = F.col(value).cast("decimal(38,0)") * F.col("_cnt") - F.col("_sum")
@@ -285,22 +287,26 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     """Split each key's events into sessions broken by gaps longer than ``gap_minutes``.
 
     Returns ``(key, session_number, session_start, session_end, requests)``; a gap of
-    exactly ``gap_minutes`` continues the session. Events are hash-partitioned
-    once by ``(key, chunk_unit of time)``; within that partitioning they are
-    collapsed to one row per ``(key, timestamp)`` with a count and windowed, so a
-    very busy key is spread over many tasks and a window partition holds at
-    most one row per distinct instant of one chunk.
+    exactly ``gap_minutes`` continues the session. Events are counted per
+    ``(key, timestamp)`` before they are shuffled and windowed per
+    ``(key, chunk_unit of time)``, so a very busy key is spread over many tasks
+    and a window partition holds at most one row per distinct instant of one
+    chunk. These points are written to the job's scratch folder, as two later
+    steps read them.
     Session starts at chunk borders and the count of earlier sessions are carried
     over by a window over one row per chunk.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     gk, ck = "_gk", "_ck"
     keyed = df.select(F.struct(key).alias(gk), F.date_trunc(chunk_unit, F.col(ts)).alias(ck), key, ts)
-    points = keyed.repartition(gk, ck).groupBy(gk, ck, key, ts).agg(F.count(F.lit(1)).alias("_events"))
+    points = keyed.groupBy(gk, ck, key, ts).agg(F.count(F.lit(1)).alias("_events"))
     w = Window.partitionBy(gk, ck).orderBy(ts)
     prev = F.lag(ts).over(w)
     rows = points.withColumn("_inner", F.when(prev.isNotNull() & (F.col(ts) > prev + gap), 1).otherwise(0))
     rows = rows.withColumn("_inner_run", F.sum("_inner").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
+    path = f"{scratch_dir(df.sparkSession, 'session-points')}/points"
+    rows.write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
     chunks = rows.groupBy(gk, ck).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
                                       F.sum("_inner").alias("_inner_starts"))
     wc = Window.partitionBy(gk).orderBy(ck)

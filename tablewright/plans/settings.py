@@ -18,6 +18,9 @@ MIB = 1024 * 1024
 # Bytes of shuffle data one task should handle when memory per core is ample.
 SHUFFLE_PARTITION_BYTES = 128 * MIB
 
+# Most shuffle partitions: beyond it partitions grow instead, or shuffle blocks would shrink to a few hundred bytes.
+MOST_SHUFFLE_PARTITIONS = 100_000
+
 # Bytes of input one scan task reads.
 SCAN_SPLIT_BYTES = 256 * MIB
 
@@ -28,7 +31,8 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
 
     * Shuffle partitions: enough that each holds about 128 MiB (64 MiB when a
       core has under 4 GiB), at least three waves of all cores, rounded up to
-      whole waves.
+      whole waves. Above 100,000 partitions they grow instead (about 1 GiB at
+      100 TB).
     * Scan splits of 256 MiB (128 MiB on small-memory cores).
     * AQE coalescing to the same partition size, skew-join splitting of
       partitions five times the median and above 256 MiB, and a broadcast
@@ -38,7 +42,7 @@ def cluster_settings(input_bytes: int, executors: int, cores_per_executor: int,
     per_core_gb = executor_memory_gb / max(1, cores_per_executor)
     part_bytes = SHUFFLE_PARTITION_BYTES if per_core_gb >= 4 else SHUFFLE_PARTITION_BYTES // 2
     scan_bytes = SCAN_SPLIT_BYTES if per_core_gb >= 4 else SCAN_SPLIT_BYTES // 2
-    wanted = max(3 * cores, math.ceil(input_bytes / part_bytes))
+    wanted = max(3 * cores, min(MOST_SHUFFLE_PARTITIONS, math.ceil(input_bytes / part_bytes)))
     partitions = math.ceil(wanted / cores) * cores
     broadcast = min(64 * MIB, int(per_core_gb * 1024 * MIB / 32))
     return {

@@ -58,12 +58,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+             null_tokens: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """CSV with a header. A declared schema avoids an inference pass over the data.
 
+    With ``multi_line`` a quoted field may hold line breaks, and one task reads
+    each file; without it large files are split among tasks.
+
     ``null_tokens`` (such as ``NA``) are read as NULL in string columns.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -164,6 +167,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def audit_written(spark: SparkSession, source: DataFrame, path: str, schema: T.StructType | None = None,
                   fmt: str = "csv") -> DataFrame:
     """Reconcile a written output with the data it was written from.

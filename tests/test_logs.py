@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.jobs import logs
 from tests.conftest import assert_matches_sql, duck_for
@@ -121,7 +120,6 @@ def test_report_plans_stay_on_the_jvm(spark, sf001):
 
     for query, _ in EXACT:
         assert python_evaluations(query(spark, sf001)) == 0
-    assert F is not None
 
 
 def test_quarantine_writes_both_tables(spark, sf0001, scratch):

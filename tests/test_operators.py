@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates, clean, joins, profile, select, windows
 
@@ -113,7 +112,6 @@ def test_top_k_and_sample(spark):
     assert [r.m for r in select.top_k(df, "m", 3, ["id"]).collect()] == [12.0, 12.0, 12.0]
     a = select.sample_rows(df, 7, seed=1).collect()
     assert len(a) == 7 and a == select.sample_rows(df.repartition(4), 7, seed=1).collect()
-    assert F is not None
 
 
 @pytest.mark.parametrize("n", [1, 2, 5])

@@ -8,7 +8,7 @@ from tablewright.plans.settings import MIB, apply_settings, cluster_settings
 def test_hundred_terabytes_on_a_thousand_executors():
     s = cluster_settings(100 * 10**12, executors=1000, cores_per_executor=8, executor_memory_gb=64)
     partitions = int(s["spark.sql.shuffle.partitions"])
-    assert partitions % 8000 == 0 and partitions * 128 * MIB >= 100 * 10**12
+    assert partitions % 8000 == 0 and 90_000 <= partitions <= 110_000
     assert s["spark.sql.adaptive.enabled"] == "true" and s["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(s["spark.sql.files.maxPartitionBytes"]) == 256 * MIB
     assert int(s["spark.sql.autoBroadcastJoinThreshold"]) <= 64 * MIB

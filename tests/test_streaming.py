@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tablewright.jobs.logs import LOG_SCHEMA
 from tablewright.streaming import jobs
 from tablewright.streaming.late import split_late_rows
@@ -112,7 +110,6 @@ def test_late_rows_follow_arrival_order(spark):
     late, on_time = split_late_rows(df, "timestamp", "received_at")
     assert sorted(r.timestamp for r in late.collect()) == [T0 + dt.timedelta(minutes=30)]
     assert on_time.count() == 3
-    assert F is not None
 
 
 def test_minute_windows_ignore_daylight_saving_of_the_session(spark, scratch):
@@ -132,3 +129,16 @@ def test_minute_windows_ignore_daylight_saving_of_the_session(spark, scratch):
                        (dt.datetime(2024, 3, 10, 2, 31), dt.datetime(2024, 3, 10, 2, 32), 1, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hourly_upsert_counts_rows_that_land_weeks_late_and_repeats(spark, scratch):
+    target = f"{scratch}/target"
+    for week in (4, 2, 0):  # made-up requests, the newest file lands first
+        rows = [(T0 + dt.timedelta(weeks=week, minutes=i), "/a", "GET", 200, i, "U", "ip", "ua", T0) for i in range(10)]
+        _land(spark, rows, f"{scratch}/landing")
+    stage = f"{scratch}/stage"
+    for name in ("first", "second"):  # a second stream reads everything again with the same staging folder
+        jobs.run_hourly_endpoint_upsert(spark, f"{scratch}/landing", LOG_SCHEMA, f"{target}-{name}",
+                                        f"{scratch}/checkpoint-{name}", stage, max_files_per_trigger=1)
+        got = spark.read.parquet(f"{target}-{name}").groupBy().sum("requests").first()[0]
+        assert got == 30
