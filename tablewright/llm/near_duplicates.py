@@ -42,6 +42,7 @@ SIZE_STEP = 1.5
 HOT_IN_SAMPLE = 50
 SAMPLE = 100
 SALTS = 64
+ROWS_AT_ONCE = 500
 MOST_BROADCAST_ROWS = 2_000_000
 
 
@@ -145,7 +146,7 @@ def group_edges(classes: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _differences(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, ROWS_AT_ONCE)):
             mine = shingle_sets(ta.from_arrow(batch.column(2)), shingle)
             leaders = shingle_sets(ta.from_arrow(batch.column(3)), shingle)
             added = [np.setdiff1d(m, s, assume_unique=True) for m, s in zip(mine, leaders)]
