@@ -6,9 +6,9 @@ groups of similar ones, then a token-group matrix decides which groups need a
 closer look:
 
 1. Linked sets of up to n shingles differ in at most H = 2n/19 of them. Cutting
-   the shingles into more than H parts by hash leaves at least one part of both
-   sets equal, so classes that agree on a part are put into one group; no link
-   ever crosses groups.
+   the shingles into more than H/2 parts by hash leaves a part with one
+   difference at most, and so two thirds of that part equal. Classes that agree
+   on two thirds of a part are put into one group; no link ever crosses groups.
 2. A group is stored as its leader (its smallest document) and, per member, the
    shingles in which it differs from the leader. Together these are the
    group's row of the matrix: every shingle with the number of members that
@@ -38,7 +38,8 @@ from tablewright.plans.workspace import scratch_dir
 
 SHINGLE = 3
 SIMILAR = 90  # percent
-SIZE_STEP = 1.5
+SIZE_STEP = 1.25
+TWO_OF_THREE = np.array([[0, 1, 1], [1, 0, 1], [1, 1, 0]], np.uint64)
 HOT_IN_SAMPLE = 50
 SAMPLE = 100
 SALTS = 64
@@ -73,65 +74,95 @@ def most_different(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def _cut(tokens: np.ndarray, parts: int, name: int) -> np.ndarray:
-    """One key per part that holds any of the tokens; equal parts have equal keys."""
+def _part_hashes(tokens: np.ndarray, parts: int) -> np.ndarray:
+    """A hash of the tokens in each part, zero for a part that holds none."""
     part = ((tokens >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
     low = np.bincount(part, (tokens & np.uint64(0xFFFFFFFF)).astype(float), parts).astype(np.uint64)
     high = np.bincount(part, (tokens >> np.uint64(32)).astype(float), parts).astype(np.uint64)
-    names = ta.mix(np.arange(parts, dtype=np.uint64) + np.uint64(name << 32))
-    return ta.mix(ta.mix(low + names) + high)[np.bincount(part, minlength=parts) > 0]
+    return np.where(np.bincount(part, minlength=parts) > 0, ta.mix(ta.mix(low) + high), np.uint64(0))
+
+
+def _names(count: int, level: int, kind: int) -> np.ndarray:
+    return ta.mix(np.arange(count, dtype=np.uint64) + np.uint64((level << 34) + (kind << 32)))
+
+
+def _level_keys(tokens: np.ndarray, level: int, differ: int) -> Iterator[np.ndarray]:
+    """Keys of which two sets with up to ``differ`` differences share one at least.
+
+    Of more than ``differ / 2`` parts, one holds a single difference at most. Cut in
+    three, it leaves two thirds untouched, so each part has a key for every two
+    of its thirds. A set with too many empty thirds for that to be certain also
+    has a key for each of more than ``differ`` small parts, and if too many of
+    those are empty, one that all such sets share.
+    """
+    parts = (differ // 2 + 1) * 11 // 10 + 3
+    pairs = _part_hashes(tokens, 3 * parts).reshape(parts, 3) @ TWO_OF_THREE
+    yield ta.mix(pairs + _names(3 * parts, level, 0).reshape(parts, 3))[pairs != 0]
+    if 2 * np.count_nonzero((pairs != 0).all(axis=1)) > differ:
+        return
+    small = _part_hashes(tokens, differ + 3)
+    yield ta.mix(small + _names(differ + 3, level, 1))[small != 0]
+    if np.count_nonzero(small) <= differ:
+        yield _names(1, level, 2)
 
 
 def part_keys(tokens: np.ndarray, percent: int = SIMILAR) -> np.ndarray:
     """Keys of one set's parts; two linked sets that are not equal have at least one key in common.
 
-    Sizes fall into classes that grow by half. A set takes part in its own
-    class and, if it could link to a larger set there, in the next one.
+    Sizes fall into narrow classes. A set has keys in its own class and in those
+    of all larger sets that it could link to.
     """
     n, keys = len(tokens), []
-    own = int(np.floor(np.log(max(n, 1)) / np.log(SIZE_STEP) + 1e-9))
-    for level in (own, own + 1):
+    level = int(np.floor(np.log(max(n, 1)) / np.log(SIZE_STEP) + 1e-9))
+    while n and 100 * n >= percent * (SIZE_STEP ** level - 1):
         differ = most_different(2 * int(np.ceil(SIZE_STEP ** (level + 1))), percent)
-        if not differ or 100 * n < percent * (SIZE_STEP ** level - 1):
-            continue
-        found = _cut(tokens, differ + 3, level)
-        keys.append(found)
-        if len(found) <= differ:  # every part that holds anything may be touched: such sets meet under a key of their own
-            keys.append(ta.mix(np.array([level + 1 << 52], np.uint64)))
+        if differ:
+            keys.extend(_level_keys(tokens, level, differ))
+        level += 1
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _set_rows(shingle: int, percent: int):
+def _set_rows(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, part in ta.slices(ta.from_arrow(batch.column(1))):
                 sets = shingle_sets(part, shingle)
-                keys = [part_keys(s, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(i, j - i), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                    pa.array(np.array([ta.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)),
-                        pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
-                    names=["id", "n", "sum_a", "sum_b", "keys"])
+                    pa.array(np.array([ta.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))],
+                    names=["id", "n", "sum_a", "sum_b"])
+    return run
+
+
+def _key_rows(shingle: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, part in ta.slices(ta.from_arrow(batch.column(1))):
+                keys = [part_keys(s, percent) for s in shingle_sets(part, shingle)]
+                row = np.repeat(np.arange(i, j), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)),
+                                                  pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"])
     return run
 
 
-def group_edges(classes: DataFrame, sets: DataFrame) -> DataFrame:
+def group_edges(texts: DataFrame, copies: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
     """Pairs (a, b) that chain together all classes with a part key in common.
 
-    Keys that a one percent sample of the documents shows to be very frequent
-    are chained in ``SALTS`` separate pieces first.
+    ``texts`` has id and text, ``copies`` the ids of documents whose set another
+    one stands for. Keys that a one percent sample of the documents shows to be
+    very frequent are chained in ``SALTS`` separate pieces first.
     """
-    keyed = classes.select("id", F.explode("keys").alias("key"))
-    hot = (sets.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select(F.explode("keys").alias("key"))
-           .groupBy("key").count().where(F.col("count") >= HOT_IN_SAMPLE).select("key", F.lit(1).alias("hot")))
-    spark = classes.sparkSession
+    spark = texts.sparkSession
     root = scratch_dir(spark, "group-edges")
-    hot.write.parquet(f"{root}/hot")
+    kind = texts.schema["id"].dataType.simpleString()
+    keys_of = lambda some: some.mapInArrow(_key_rows(shingle, percent), f"id {kind}, key bigint")
+    texts = texts.where("id is not null")
+    (keys_of(texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)).groupBy("key").count()
+     .where(F.col("count") >= HOT_IN_SAMPLE).select("key", F.lit(1).alias("hot")).write.parquet(f"{root}/hot"))
     hot = spark.read.parquet(f"{root}/hot")
-    keyed = (keyed.join(small_side(hot, MOST_BROADCAST_ROWS), "key", "left")
+    keyed = (keys_of(texts.join(small_side(copies, MOST_BROADCAST_ROWS), "id", "left_anti"))
+             .join(small_side(hot, MOST_BROADCAST_ROWS), "key", "left")
              .withColumn("salt", F.when(F.col("hot") == 1, F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0)))
     first = F.first("id").over(Window.partitionBy("key", "salt").orderBy("id"))
     previous = F.lag("id").over(Window.partitionBy("key", "salt").orderBy("id"))
@@ -242,15 +273,16 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, percent:
     root = scratch_dir(spark, "shingle-sets")
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    (texts.mapInArrow(_set_rows(shingle, percent), f"id {kind}, n bigint, sum_a bigint, sum_b bigint, "
-                                                   "keys array<bigint>").write.parquet(f"{root}/sets"))
+    (texts.mapInArrow(_set_rows(shingle), f"id {kind}, n bigint, sum_a bigint, sum_b bigint")
+     .write.parquet(f"{root}/sets"))
     sets = spark.read.parquet(f"{root}/sets")
-    classes = (sets.where("n > 0").groupBy("sum_a", "sum_b", "n")
-               .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-    groups = connected_components(group_edges(classes, sets))
-    joined = connected_components(links(texts, groups, shingle, percent))
     leaders = sets.where("n > 0").groupBy("sum_a", "sum_b", "n").agg(F.min("id").alias("class_id"))
-    return (sets.drop("keys").join(leaders, ["sum_a", "sum_b", "n"], "left")
+    sets.join(leaders, ["sum_a", "sum_b", "n"], "left").select("id", "n", "class_id").write.parquet(f"{root}/classes")
+    classes = spark.read.parquet(f"{root}/classes")
+    copies = classes.where("id <> class_id").select("id")
+    groups = connected_components(group_edges(texts, copies, shingle, percent))
+    joined = connected_components(links(texts, groups, shingle, percent))
+    return (classes
             .join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "class_id", "id").alias("component_id")))
