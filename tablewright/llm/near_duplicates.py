@@ -1,9 +1,10 @@
 """Exact similarity join of documents by the overlap of their word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets is at
-least 0.9. Documents with equal sets are one class. Classes are first put into
-groups of similar ones, then a token-group matrix decides which groups need a
-closer look:
+least 0.9. Documents with equal sets are one class. Classes that hold too many
+shingles of their own to link with anything are settled at once. The others are
+put into groups of similar ones, then a token-group matrix decides which groups
+need a closer look:
 
 1. Linked sets of up to n shingles differ in at most H = 2n/19 of them. Cutting
    the shingles into more than H/2 parts by hash leaves a part with one
@@ -39,6 +40,7 @@ from tablewright.plans.workspace import scratch_dir
 SHINGLE = 3
 SIMILAR = 90  # percent
 SIZE_STEP = 1.25
+FIRST_LOOK = 1.5  # shingles counted at first, as a multiple of those that may differ
 TWO_OF_THREE = np.array([[0, 1, 1], [1, 0, 1], [1, 1, 0]], np.uint64)
 HOT_IN_SAMPLE = 50
 SAMPLE = 100
@@ -146,22 +148,68 @@ def _key_rows(shingle: int, percent: int):
     return run
 
 
-def group_edges(texts: DataFrame, copies: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
-    """Pairs (a, b) that chain together all classes with a part key in common.
+def _shingle_rows(shingle: int, share: float):
+    below = np.uint64(min(int(share * 2 ** 64), 2 ** 64 - 1))
 
-    ``texts`` has id and text, ``copies`` the ids of documents whose set another
-    one stands for. Keys that a one percent sample of the documents shows to be
-    very frequent are chained in ``SALTS`` separate pieces first.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, part in ta.slices(ta.from_arrow(batch.column(1))):
+                sets = [s[:np.searchsorted(s, below)] for s in shingle_sets(part, shingle)]
+                row = np.repeat(np.arange(i, j), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)),
+                                                  pa.array(np.concatenate(sets).view(np.int64))], names=["id", "token"])
+    return run
+
+
+def linkable(texts: DataFrame, sizes: DataFrame, shingle: int, percent: int, share: float) -> DataFrame:
+    """id and n of the sets that shingles of their own do not keep from linking.
+
+    Linked sets have ``percent`` of the shingles of each in common, so a set with
+    more shingles that no other one holds has no links. Counting only a
+    ``share`` of all shingles, picked by hash, can keep more sets but loses none.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    alone = (texts.mapInArrow(_shingle_rows(shingle, share), f"id {kind}, token bigint")
+             .groupBy("token").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    return (sizes.join(alone, "id", "left")
+            .where(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")).select("id", "n"))
+
+
+def linkable_texts(texts: DataFrame, classes: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
+    """The texts, one per class of equal sets, that may link with another one.
+
+    ``classes`` has id, n and class_id. A first look at few shingles settles most
+    texts; a second one counts all shingles of those that are left.
+    """
+    spark = texts.sparkSession
+    root = scratch_dir(spark, "linkable")
+    copies = classes.where("class_id is null or id <> class_id").select("id")
+    texts = texts.where("id is not null").join(small_side(copies, MOST_BROADCAST_ROWS), "id", "left_anti")
+    sizes = classes.where("id = class_id").select("id", "n").distinct()
+    for look, share in enumerate((FIRST_LOOK * (100 - percent) / 100, 1)):
+        linkable(texts, sizes, shingle, percent, share).write.parquet(f"{root}/sizes-{look}")
+        sizes = spark.read.parquet(f"{root}/sizes-{look}")
+        texts.join(small_side(sizes.select("id"), MOST_BROADCAST_ROWS), "id", "left_semi").write.parquet(
+            f"{root}/texts-{look}")
+        texts = spark.read.parquet(f"{root}/texts-{look}")
+    return texts
+
+
+def group_edges(texts: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
+    """Pairs (a, b) that chain together all ``texts`` (id and text) with a part key in common.
+
+    Keys that a one percent sample of the documents shows to be very frequent
+    are chained in ``SALTS`` separate pieces first.
     """
     spark = texts.sparkSession
     root = scratch_dir(spark, "group-edges")
     kind = texts.schema["id"].dataType.simpleString()
     keys_of = lambda some: some.mapInArrow(_key_rows(shingle, percent), f"id {kind}, key bigint")
-    texts = texts.where("id is not null")
     (keys_of(texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)).groupBy("key").count()
      .where(F.col("count") >= HOT_IN_SAMPLE).select("key", F.lit(1).alias("hot")).write.parquet(f"{root}/hot"))
     hot = spark.read.parquet(f"{root}/hot")
-    keyed = (keys_of(texts.join(small_side(copies, MOST_BROADCAST_ROWS), "id", "left_anti"))
+    keyed = (keys_of(texts)
              .join(small_side(hot, MOST_BROADCAST_ROWS), "key", "left")
              .withColumn("salt", F.when(F.col("hot") == 1, F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0)))
     first = F.first("id").over(Window.partitionBy("key", "salt").orderBy("id"))
@@ -279,8 +327,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, percent:
     leaders = sets.where("n > 0").groupBy("sum_a", "sum_b", "n").agg(F.min("id").alias("class_id"))
     sets.join(leaders, ["sum_a", "sum_b", "n"], "left").select("id", "n", "class_id").write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    copies = classes.where("id <> class_id").select("id")
-    groups = connected_components(group_edges(texts, copies, shingle, percent))
+    texts = linkable_texts(texts, classes, shingle, percent)
+    groups = connected_components(group_edges(texts, shingle, percent))
     joined = connected_components(links(texts, groups, shingle, percent))
     return (classes
             .join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
