@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from tablewright.functions.nested import array_first, map_first_value
 from tablewright.operators.profile import quality_report as _quality_report
 from tablewright.operators.select import top_k
-from tablewright.sources.api import land_payloads, parse_records, read_landed
+from tablewright.plans.workspace import scratch_dir
+from tablewright.sources.api import audit_landed, land_payloads, parse_records, read_landed
 from tablewright.sources.files import write_csv, write_parquet
 
 # Declared schema of one payload: an array of country records.
@@ -63,6 +64,20 @@ def land_and_clean(spark: SparkSession, payloads: DataFrame, landing_dir: str) -
     return clean_from_landing(spark, landing_dir)
 
 
+def landed_answers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the fetched answers and compare what is read back with the fetched bodies."""
+    answers = spark.read.parquet(f"{tables_dir}/api_payloads.parquet").select("request_id", "body")
+    landing = land_payloads(answers.withColumnRenamed("request_id", "payload_id"), scratch_dir(spark, "api-answers"))
+    return audit_landed(answers, read_landed(spark, landing), "request_id")
+
+
+LANDED_ANSWERS_SQL = """
+SELECT request_id, octet_length(encode(body))::BIGINT AS fetched_bytes, octet_length(encode(body))::BIGINT AS landed_bytes,
+       sha256(body) AS landed_sha256, true AS identical
+FROM api_payloads
+"""
+
+
 def quality_report(clean: DataFrame) -> DataFrame:
     """Rows and columns, NULLs per column, duplicate codes and countries per region."""
     return _quality_report(clean, "country_code", "region")

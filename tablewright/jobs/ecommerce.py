@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import SENTINEL_DATE, month_label, parse_date_or_sentinel
+from tablewright.functions.dates import SENTINEL_DATE, month_label, parse_date_or_sentinel, try_parse_date
 from tablewright.operators.clean import dedup_rows, drop_nulls, impute_group_mean
 from tablewright.operators.profile import duplicate_surplus, profile_columns, profile_nulls
 from tablewright.operators.select import where_not_equal
@@ -81,6 +81,27 @@ def sales_by_month(clean: DataFrame, sentinel: dt.date = SENTINEL_DATE) -> DataF
             .orderBy("order_month"))
 
 
+def problem_orders(raw: DataFrame) -> DataFrame:
+    """Orders that cleaning drops, repairs or merges: one row per order and problem.
+
+    ``value`` holds the text of an invalid date, ``copies`` the rows of the order.
+    """
+    bad_date = F.when(try_parse_date("order_date").isNull(), F.col("order_date"))
+    orders = raw.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.bool_or(F.col("customer_id").isNull()).alias("missing_customer"),
+        F.bool_or(F.col("unit_price").isNull()).alias("missing_price"),
+        F.bool_or(F.col("order_date").isNull()).alias("missing_date"),
+        F.min(bad_date).alias("bad_date"))
+    found = {"missing_customer": F.col("missing_customer"), "missing_price": F.col("missing_price"),
+             "missing_date": F.col("missing_date"), "invalid_date": F.col("bad_date").isNotNull(),
+             "repeated_order": F.col("copies") > 1}
+    problems = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in found.items()]))
+    return (orders.withColumn("problem", F.explode(problems))
+            .select("order_id", "problem", F.when(F.col("problem") == "invalid_date", F.col("bad_date")).alias("value"),
+                    "copies"))
+
+
 def raw_profile(raw: DataFrame) -> dict[str, DataFrame]:
     """Shape and types, NULLs per column and duplicate rows of the raw export."""
     return {
@@ -131,6 +152,10 @@ def sales_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_by_month(clean_orders(_orders(spark, tables_dir)))
 
 
+def problem_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return problem_orders(_orders(spark, tables_dir))
+
+
 def profile_columns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape, types and non-NULL counts of the raw order export."""
     return profile_columns(_orders(spark, tables_dir))
@@ -169,6 +194,20 @@ FROM clean WHERE order_date <> DATE '1900-01-01' GROUP BY 1 ORDER BY 1
 """
 
 
+PROBLEM_ORDERS_SQL = r"""
+WITH r AS (
+  SELECT *, order_date IS NOT NULL AND NOT (regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}')
+                                            AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL) AS bad,
+         count(*) OVER (PARTITION BY order_id) AS copies
+  FROM ecommerce_orders)
+SELECT DISTINCT order_id, 'missing_customer' AS problem, NULL::VARCHAR AS value, copies FROM r WHERE customer_id IS NULL
+UNION ALL SELECT DISTINCT order_id, 'missing_price', NULL, copies FROM r WHERE unit_price IS NULL
+UNION ALL SELECT DISTINCT order_id, 'missing_date', NULL, copies FROM r WHERE order_date IS NULL
+UNION ALL SELECT order_id, 'invalid_date', min(order_date), min(copies) FROM r WHERE bad GROUP BY order_id
+UNION ALL SELECT DISTINCT order_id, 'repeated_order', NULL, copies FROM r WHERE copies > 1
+"""
+
+
 def _profile_columns_sql(schema: str, table: str) -> str:
     """SQL for the column profile of ``table`` with a declared ``schema``."""
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]

@@ -37,6 +37,10 @@ LOG_SCHEMA = (
 )
 
 
+# Pages a buyer passes, in order.
+FUNNEL_PAGES = ("/api/products", "/api/cart", "/api/checkout")
+
+
 def load_logs(spark: SparkSession, path: str, view: str = "server_logs") -> DataFrame:
     """Read the log with its declared schema and register it as a named view."""
     df = read_parquet(spark, path, LOG_SCHEMA)
@@ -154,6 +158,25 @@ def requests_by_normalized_endpoint(logs: DataFrame) -> DataFrame:
         .orderBy(F.col("total_requests").desc(), "endpoint"))
 
 
+def checkout_funnel(logs: DataFrame, pages: tuple[str, str, str] = FUNNEL_PAGES) -> DataFrame:
+    """Users by day of their first product view, and how many went on to the cart and then to checkout.
+
+    Copies are merged first, so a user has at most one row per page and second;
+    the windows have no order and spill, which keeps even a crawler's task small.
+    """
+    time, user = F.col("timestamp"), Window.partitionBy("user_id")
+    visits = (logs.where(F.col("user_id").isNotNull()).select("user_id", "timestamp", normalize_path("endpoint").alias("page"))
+              .where(F.col("page").isin(*pages)).distinct())
+    steps = (visits.withColumn("viewed", F.min(F.when(F.col("page") == pages[0], time)).over(user))
+             .withColumn("in_cart", F.min(F.when((F.col("page") == pages[1]) & (time >= F.col("viewed")), time)).over(user))
+             .withColumn("paid", F.min(F.when((F.col("page") == pages[2]) & (time >= F.col("in_cart")), time)).over(user)))
+    seconds = (F.col("paid") - F.col("viewed")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return (steps.where((F.col("page") == pages[0]) & (time == F.col("viewed")))
+            .groupBy(F.col("viewed").cast("date").alias("day")).agg(
+                F.count(F.lit(1)).alias("viewers"), F.count("in_cart").alias("cart_users"),
+                F.count("paid").alias("checkout_users"), F.avg(seconds / 3600).alias("avg_hours_to_checkout")))
+
+
 def daily_error_rate(logs: DataFrame) -> DataFrame:
     """Requests, server errors (status >= 500) and their ratio per day and endpoint."""
     return (logs.groupBy(F.to_date("timestamp").alias("day"), "endpoint").agg(
@@ -257,6 +280,10 @@ def requests_by_normalized_endpoint_query(spark: SparkSession, tables_dir: str)
     return requests_by_normalized_endpoint(_logs(spark, tables_dir))
 
 
+def checkout_funnel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkout_funnel(_logs(spark, tables_dir))
+
+
 def daily_error_rate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_error_rate(_logs(spark, tables_dir))
 
@@ -346,6 +373,17 @@ SELECT regexp_replace(regexp_replace(lower(endpoint), '\?.*$', ''), '(.)/+$', '\
 FROM server_logs GROUP BY 1 ORDER BY total_requests DESC
 """
 
+CHECKOUT_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, timestamp AS t, rtrim(split_part(lower(endpoint), '?', 1), '/') AS page
+           FROM server_logs WHERE user_id IS NOT NULL),
+a AS (SELECT user_id, min(t) AS t1 FROM v WHERE page = '/api/products' GROUP BY 1),
+b AS (SELECT user_id, min(t) AS t2 FROM v JOIN a USING (user_id) WHERE page = '/api/cart' AND t >= t1 GROUP BY 1),
+c AS (SELECT user_id, min(t) AS t3 FROM v JOIN b USING (user_id) WHERE page = '/api/checkout' AND t >= t2 GROUP BY 1)
+SELECT t1::DATE AS day, count(*) AS viewers, count(t2) AS cart_users, count(t3) AS checkout_users,
+       avg(epoch(t3 - t1) / 3600) AS avg_hours_to_checkout
+FROM a LEFT JOIN b USING (user_id) LEFT JOIN c USING (user_id) GROUP BY 1
+"""
+
 DAILY_ERROR_RATE_SQL = """
 SELECT timestamp::DATE AS day, endpoint, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status_code >= 500)::BIGINT AS server_errors,

@@ -61,6 +61,20 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.text(landing_dir, wholetext=True).select(F.col("payload_id"), body.alias("body"))
 
 
+def audit_landed(payloads: DataFrame, landed: DataFrame, id_col: str = "payload_id") -> DataFrame:
+    """Per payload: bytes fetched and landed, the landed copy's SHA-256, and whether every byte agrees.
+
+    A payload without a landed copy has NULL sizes and hash and is not identical.
+    """
+    copy = landed.select(F.col("payload_id").cast(payloads.schema[id_col].dataType).alias(id_col),
+                         F.col("body").cast("binary").alias("copy"))
+    body = F.col("body").cast("binary")
+    return payloads.join(copy, id_col, "left").select(
+        id_col, F.octet_length(body).cast("bigint").alias("fetched_bytes"),
+        F.octet_length("copy").cast("bigint").alias("landed_bytes"), F.sha2("copy", 256).alias("landed_sha256"),
+        F.coalesce(body == F.col("copy"), F.lit(False)).alias("identical"))
+
+
 def parse_records(landed: DataFrame, array_schema: T.ArrayType) -> DataFrame:
     """One row per record of each landed JSON array, parsed with a declared schema."""
     parsed = landed.select("payload_id", F.explode(F.from_json("body", array_schema)).alias("r"))

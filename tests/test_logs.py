@@ -21,6 +21,7 @@ EXACT = [
     (logs.endpoint_rank_query, logs.ENDPOINT_RANK_SQL),
     (logs.endpoint_rank_gap_query, logs.ENDPOINT_RANK_GAP_SQL),
     (logs.daily_error_rate_query, logs.DAILY_ERROR_RATE_SQL),
+    (logs.checkout_funnel_query, logs.CHECKOUT_FUNNEL_SQL),
     (logs.top_users_query, logs.TOP_USERS_SQL),
     (logs.user_sessions_query, logs.USER_SESSIONS_SQL),
     (logs.late_rows_query, logs.LATE_ROWS_SQL),
