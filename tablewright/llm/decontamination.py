@@ -1,7 +1,7 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: words with digits become a number slot,
-capitalised words inside a sentence a name slot, and unit words after a number
+capitalised words a name slot, wherever they stand, and unit words after a number
 a unit slot. Windows of eight template words are hashed and joined with those
 of the benchmark. Matches on one diagonal (the same shift between document and
 item) are aligned; an alignment counts if it covers at least half of the
@@ -11,6 +11,8 @@ repeats is repeated at the same places in the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,25 @@ NUMBER, NAME, UNIT = "0", "¤", "°"
 
 
 def plain(text: Column) -> Column:
-    """The text without punctuation, the capital of each word inside a sentence replaced by the name mark."""
-    marked = F.regexp_replace(F.translate(text, NAME + UNIT, ""), r"([^.!?\s]\s+)\p{Lu}(?=\p{Ll})", f"$1{NAME}")
-    return F.trim(F.regexp_replace(F.lower(F.translate(marked, ".,;:!?()[]\"'", "")), r"\s+", " "))
+    """The text in small letters without punctuation, every word that had a capital preceded by the name mark."""
+    bare = F.regexp_replace(text, rf"[.,;:!?()\[\]\"'{NAME}{UNIT}]+", "")
+    marked = F.regexp_replace(bare, r"(?<!\S)\p{Lu}(?=\p{Ll})", f"{NAME}$0")
+    return F.trim(F.regexp_replace(F.lower(marked), r"\s+", " "))
+
+
+def spellings(text: Column) -> Column:
+    """The text as it is, with small or capital letters at all sentence starts, and all in small letters.
+
+    Documents may write an item in any of these ways.
+    """
+    words = F.split(text, r"\s+")
+
+    def starts(change: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(words, lambda w, i: F.when(
+            (i == 0) | F.get(words, i - 1).rlike("[.!?]$"), change(w)).otherwise(w)), " ")
+
+    return F.array_distinct(F.array(F.array_join(words, " "), starts(F.lower), starts(F.initcap),
+                                    F.lower(F.array_join(words, " "))))
 
 
 def template(cleaned: Column) -> Column:
@@ -71,7 +89,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
     to be told from ordinary text. If an item leaks into a document several
     times, the best cover is given. Repeated rows count once.
     """
-    items = windows(benchmark.dropDuplicates(["item_id"]), "item_id", "text", LEAST_PLAIN_WORDS)
+    spelled = (benchmark.where("item_id is not null").dropDuplicates(["item_id"])
+               .select("item_id", F.explode(spellings(F.col("text"))).alias("text"))
+               .select(F.struct("item_id", F.xxhash64("text").alias("spelling")).alias("item_id"), "text"))
+    items = windows(spelled, "item_id", "text", LEAST_PLAIN_WORDS)
     items = items.select(F.col("_id").alias("item_id"), F.col("_at").alias("_item_at"), "_hash")
     totals = items.groupBy(F.col("item_id").alias("_item")).agg(F.count("*").alias("_windows"))
     matched = (windows(docs, "doc_id", "text").join(small_side(items, MOST_BROADCAST_WINDOWS), "_hash")
@@ -81,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
                .withColumn("cover", F.col("_found") / F.col("_windows")).where(F.col("cover") >= least_cover)
                .select("doc_id", "item_id", "_shift", "cover"))
     # Values of the slots that an alignment puts on top of each other.
-    theirs = slots(benchmark.dropDuplicates(["item_id"]), "item_id", "text").select(
+    theirs = slots(spelled, "item_id", "text").select(
         F.col("_id").alias("item_id"), F.col("_at").alias("_item_at"), F.col("_value").alias("_item_value"))
     wanted = (aligned.join(small_side(theirs), "item_id")
               .select("doc_id", "item_id", "_shift", "_item_value", (F.col("_item_at") + F.col("_shift")).alias("_at")))
@@ -93,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
               .groupBy("doc_id", "item_id", "_shift")
               .agg(F.max("_values").alias("_values"), F.sum("_slots").alias("n_slots")))
     return (aligned.join(values, ["doc_id", "item_id", "_shift"], "left").where("coalesce(_values, 1) = 1")
-            .groupBy("doc_id", "item_id")
+            .groupBy("doc_id", F.col("item_id.item_id").alias("item_id"))
             .agg(F.max("cover").alias("cover"), F.coalesce(F.max("n_slots"), F.lit(0)).cast("long").alias("n_slots")))
 
 

@@ -130,6 +130,22 @@ def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark)
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 1)]
 
 
+def leaks(spark, item: str, *texts: str) -> list[int]:
+    """Places of the texts in which the item is found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return sorted(r.doc_id for r in found.collect())
+
+
+def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
+    # Made-up questions.
+    ask = ("{0} has 12 apples in a basket on the kitchen table. {1} gives her 5 more apples from the old garden "
+           "tree. {2} eats 3 of them before they walk to school.")
+    item = ask.format("Anna", "Ben", "Carl")
+    assert leaks(spark, item, ask.format("Maria", "Peter", "Otto"), item.lower(), item, "Nothing. " * 30) == [0, 1, 2]
+    assert leaks(spark, item.lower(), item) == [0]
+
+
 def test_audit_finds_each_damaged_record(spark):
     schema = "archive string, offset long, payload binary"
     good = [(f"f{i % 3}", i * 1000, bytes([i % 250]) * 50) for i in range(600)]
