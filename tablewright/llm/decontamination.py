@@ -1,19 +1,19 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: words with digits become a number slot,
-capitalised words a name slot, wherever they stand, and unit words after a number
-a unit slot. Windows of eight template words are hashed and joined with those
-of the benchmark. Matches on one diagonal (the same shift between document and
-item) are aligned; an alignment counts if it covers at least half of the
-item's windows and its slots are consistent, that is, a value that the item
-repeats is repeated at the same places in the document.
+capitalised words a name slot (a run of them one slot), and unit words after a
+number a unit slot. Windows of eight template words are hashed and joined with
+those of the benchmark. Matches with about the same shift between document and
+item are one copy, also where words were put in or left out; a copy counts if it
+covers at least half of the item's windows and its slots are consistent, that is,
+a value that the item repeats is repeated at the same places in the document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import small_side
@@ -29,10 +29,11 @@ NUMBER, NAME, UNIT = "0", "¤", "°"
 
 
 def plain(text: Column) -> Column:
-    """The text in small letters without punctuation, every word that had a capital preceded by the name mark."""
+    """The text in small letters without punctuation; words that had a capital follow a name mark, runs of them as one word."""
     bare = F.regexp_replace(text, rf"[.,;:!?()\[\]\"'{NAME}{UNIT}]+", "")
     marked = F.regexp_replace(bare, r"(?<!\S)\p{Lu}(?=\p{Ll})", f"{NAME}$0")
-    return F.trim(F.regexp_replace(F.lower(marked), r"\s+", " "))
+    joined = F.regexp_replace(marked, rf"({NAME}\S+)\s+(?={NAME})", "$1")
+    return F.trim(F.regexp_replace(F.lower(joined), r"\s+", " "))
 
 
 def spellings(text: Column) -> Column:
@@ -73,12 +74,31 @@ def windows(table: DataFrame, id_col: str, text_col: str, least_plain: int = 0)
             .select("_id", F.posexplode(hashes).alias("_at", "_hash")).where("_hash is not null"))
 
 
-def slots(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, place and value of every slot of a text."""
-    cleaned = table.select(F.col(id_col).alias("_id"), plain(F.col(text_col)).alias("_p"))
-    pairs = F.arrays_zip(F.split("_p", " ").alias("value"), F.split(template(F.col("_p")), " ").alias("mark"))
-    return (cleaned.select("_id", F.posexplode(pairs).alias("_at", "_w"))
-            .where(F.col("_w.mark").isin(NUMBER, NAME, UNIT)).select("_id", "_at", F.col("_w.value").alias("_value")))
+def neighbours(found: DataFrame) -> DataFrame:
+    """doc_id, item_id, _group and _matches (_at in the item and _shift of every window found) of each copy of an item.
+
+    ``found`` has doc_id, item_id, _item_at and _shift. Shifts less than a
+    window apart belong to one copy in which words were put in or left out. A
+    window found at several of them counts at the one with the most windows.
+    """
+    order = Window.partitionBy("doc_id", "item_id").orderBy("_shift")
+    apart = F.coalesce(F.col("_shift") - F.lag("_shift").over(order) >= WINDOW, F.lit(False)).cast("int")
+    return (found.groupBy("doc_id", "item_id", "_shift").agg(F.collect_set("_item_at").alias("_places"))
+            .withColumn("_apart", apart).withColumn("_group", F.sum("_apart").over(order))
+            .select("doc_id", "item_id", "_group", F.struct(F.size("_places"), "_shift").alias("_line"),
+                    F.explode("_places").alias("_at"))
+            .groupBy("doc_id", "item_id", "_group", "_at").agg(F.max("_line")["_shift"].alias("_shift"))
+            .groupBy("doc_id", "item_id", "_group").agg(F.collect_list(F.struct("_at", "_shift")).alias("_matches")))
+
+
+def paired_words() -> Column:
+    """For each of _matches, its words in the item text _theirs and the document text _ours, with place and mark."""
+    # Binding the split texts as x keeps them from being split again for every window.
+    return F.expr(f"""element_at(transform(
+        array(struct(split(_theirs, ' ') as theirs, split(_marks, ' ') as marks, split(_ours, ' ') as ours)),
+        x -> transform(_matches, m -> transform(sequence(m._at, m._at + {WINDOW - 1}), i -> struct(
+            i as place, get(x.marks, i) as mark, get(x.theirs, i) as theirs,
+            get(x.ours, cast(i + m._shift as int)) as ours)))), 1)""")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST_COVER) -> DataFrame:
@@ -95,27 +115,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
     items = windows(spelled, "item_id", "text", LEAST_PLAIN_WORDS)
     items = items.select(F.col("_id").alias("item_id"), F.col("_at").alias("_item_at"), "_hash")
     totals = items.groupBy(F.col("item_id").alias("_item")).agg(F.count("*").alias("_windows"))
-    matched = (windows(docs, "doc_id", "text").join(small_side(items, MOST_BROADCAST_WINDOWS), "_hash")
-               .groupBy(F.col("_id").alias("doc_id"), "item_id", (F.col("_at") - F.col("_item_at")).alias("_shift"))
-               .agg(F.count_distinct("_item_at").alias("_found")))
-    aligned = (matched.join(small_side(totals), F.col("item_id") == F.col("_item"))
-               .withColumn("cover", F.col("_found") / F.col("_windows")).where(F.col("cover") >= least_cover)
-               .select("doc_id", "item_id", "_shift", "cover"))
-    # Values of the slots that an alignment puts on top of each other.
-    theirs = slots(spelled, "item_id", "text").select(
-        F.col("_id").alias("item_id"), F.col("_at").alias("_item_at"), F.col("_value").alias("_item_value"))
-    wanted = (aligned.join(small_side(theirs), "item_id")
-              .select("doc_id", "item_id", "_shift", "_item_value", (F.col("_item_at") + F.col("_shift")).alias("_at")))
-    suspects = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    ours = slots(suspects, "doc_id", "text").select(F.col("_id").alias("doc_id"), "_at", "_value")
-    values = (wanted.join(ours, ["doc_id", "_at"])
-              .groupBy("doc_id", "item_id", "_shift", "_item_value")
-              .agg(F.count_distinct("_value").alias("_values"), F.count("*").alias("_slots"))
-              .groupBy("doc_id", "item_id", "_shift")
+    found = (windows(docs, "doc_id", "text").join(small_side(items, MOST_BROADCAST_WINDOWS), "_hash")
+             .select(F.col("_id").alias("doc_id"), "item_id", "_item_at", (F.col("_at") - F.col("_item_at")).alias("_shift")))
+    aligned = (neighbours(found).join(small_side(totals), F.col("item_id") == F.col("_item"))
+               .withColumn("cover", F.size("_matches") / F.col("_windows")).where(F.col("cover") >= least_cover))
+    theirs = spelled.select(F.col("item_id").alias("_item"), plain(F.col("text")).alias("_theirs"))
+    theirs = theirs.withColumn("_marks", template(F.col("_theirs")))
+    words = (docs.select("doc_id", "text").join(aligned.drop("_item"), "doc_id")
+             .join(small_side(theirs), F.col("item_id") == F.col("_item")).withColumn("_ours", plain(F.col("text")))
+             .select("doc_id", "item_id", "_group", "cover", paired_words().alias("_words")))
+    # Of a run of names the last one is compared: a sentence may begin with another word before the name.
+    last = [F.substring_index(F.col(f"_slot.{side}"), NAME, -1).alias(f"_{side}") for side in ("theirs", "ours")]
+    marks = ", ".join(f"'{m}'" for m in (NUMBER, NAME, UNIT))
+    slots = words.select("doc_id", "item_id", "_group", "cover", F.explode_outer(
+        F.expr(f"filter(flatten(_words), w -> w.mark in ({marks}))")).alias("_slot"))
+    values = (slots.select("doc_id", "item_id", "_group", "cover", "_slot.place", *last)
+              .groupBy("doc_id", "item_id", "_group", "cover", "_theirs")
+              .agg(F.size(F.collect_set("_ours")).alias("_values"), F.size(F.collect_set("place")).alias("_slots"))
+              .groupBy("doc_id", "item_id", "_group", "cover")
               .agg(F.max("_values").alias("_values"), F.sum("_slots").alias("n_slots")))
-    return (aligned.join(values, ["doc_id", "item_id", "_shift"], "left").where("coalesce(_values, 1) = 1")
-            .groupBy("doc_id", F.col("item_id.item_id").alias("item_id"))
-            .agg(F.max("cover").alias("cover"), F.coalesce(F.max("n_slots"), F.lit(0)).cast("long").alias("n_slots")))
+    return (values.where("_values <= 1").groupBy("doc_id", F.col("item_id.item_id").alias("item_id"))
+            .agg(F.max("cover").alias("cover"), F.max("n_slots").alias("n_slots")))
 
 
 def leaked_items_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -146,6 +146,14 @@ def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
     assert leaks(spark, item.lower(), item) == [0]
 
 
+def test_leaks_are_found_with_a_word_more_or_less(spark):
+    # Made-up questions.
+    item = ("a farmer keeps some hens in a yard behind the house and Anna takes all the eggs to the market "
+            "every week so how many eggs are sold when half of the hens lay nothing")
+    assert leaks(spark, item, item.replace("takes all", "takes nearly all"), item.replace("takes all the", "takes the"),
+                 item.replace("Anna", "Mary Ann"), item[:len(item) // 3]) == [0, 1, 2]
+
+
 def test_audit_finds_each_damaged_record(spark):
     schema = "archive string, offset long, payload binary"
     good = [(f"f{i % 3}", i * 1000, bytes([i % 250]) * 50) for i in range(600)]
