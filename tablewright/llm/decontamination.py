@@ -5,8 +5,9 @@ capitalised words a name slot (a run of them one slot), and unit words after a
 number a unit slot. Windows of eight template words are hashed and joined with
 those of the benchmark. Matches with about the same shift between document and
 item are one copy, also where words were put in or left out; a copy counts if it
-covers at least half of the item's windows and its slots are consistent, that is,
-a value that the item repeats is repeated at the same places in the document.
+covers at least half of the item's windows and either holds as many word for word
+or has consistent slots, that is, a value that the item repeats is repeated at the
+same places in the document.
 """
 
 from __future__ import annotations
@@ -80,8 +81,9 @@ def neighbours(found: DataFrame) -> DataFrame:
     ``found`` has doc_id, item_id, _item_at and _shift. Shifts less than a
     window apart belong to one copy in which words were put in or left out. A
     window found at several of them counts at the one with the most windows.
+    All spellings of an item at one place have the same _group.
     """
-    order = Window.partitionBy("doc_id", "item_id").orderBy("_shift")
+    order = Window.partitionBy("doc_id", "item_id.item_id").orderBy("_shift")
     apart = F.coalesce(F.col("_shift") - F.lag("_shift").over(order) >= WINDOW, F.lit(False)).cast("int")
     return (found.groupBy("doc_id", "item_id", "_shift").agg(F.collect_set("_item_at").alias("_places"))
             .withColumn("_apart", apart).withColumn("_group", F.sum("_apart").over(order))
@@ -123,19 +125,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
     theirs = theirs.withColumn("_marks", template(F.col("_theirs")))
     words = (docs.select("doc_id", "text").join(aligned.drop("_item"), "doc_id")
              .join(small_side(theirs), F.col("item_id") == F.col("_item")).withColumn("_ours", plain(F.col("text")))
-             .select("doc_id", "item_id", "_group", "cover", paired_words().alias("_words")))
+             .select("doc_id", "item_id", "_group", "cover", "_windows", paired_words().alias("_words")))
+    same = F.size(F.expr("filter(_words, w -> forall(w, p -> p.ours = p.theirs))"))
+    verbatim = (same / F.col("_windows") >= least_cover).alias("_verbatim")
     # Of a run of names the last one is compared: a sentence may begin with another word before the name.
     last = [F.substring_index(F.col(f"_slot.{side}"), NAME, -1).alias(f"_{side}") for side in ("theirs", "ours")]
     marks = ", ".join(f"'{m}'" for m in (NUMBER, NAME, UNIT))
-    slots = words.select("doc_id", "item_id", "_group", "cover", F.explode_outer(
+    slots = words.select("doc_id", "item_id", "_group", "cover", verbatim, F.explode_outer(
         F.expr(f"filter(flatten(_words), w -> w.mark in ({marks}))")).alias("_slot"))
-    values = (slots.select("doc_id", "item_id", "_group", "cover", "_slot.place", *last)
-              .groupBy("doc_id", "item_id", "_group", "cover", "_theirs")
+    values = (slots.select("doc_id", "item_id", "_group", "cover", "_verbatim", "_slot.place", *last)
+              .groupBy("doc_id", "item_id", "_group", "cover", "_verbatim", "_theirs")
               .agg(F.size(F.collect_set("_ours")).alias("_values"), F.size(F.collect_set("place")).alias("_slots"))
-              .groupBy("doc_id", "item_id", "_group", "cover")
+              .groupBy("doc_id", "item_id", "_group", "cover", "_verbatim")
               .agg(F.max("_values").alias("_values"), F.sum("_slots").alias("n_slots")))
-    return (values.where("_values <= 1").groupBy("doc_id", F.col("item_id.item_id").alias("item_id"))
-            .agg(F.max("cover").alias("cover"), F.max("n_slots").alias("n_slots")))
+    # The spelling that fits best decides, as one that fits less may leave out the slots that do not agree.
+    leaks = (values.withColumn("_agrees", F.expr("_verbatim or _values <= 1"))
+             .groupBy("doc_id", F.col("item_id.item_id").alias("item_id"), "_group")
+             .agg(F.max(F.struct("cover", "_agrees", "n_slots")).alias("_best"))
+             .where("_best._agrees").select("doc_id", "item_id", "_best.cover", "_best.n_slots"))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("cover").alias("cover"), F.max("n_slots").alias("n_slots"))
 
 
 def leaked_items_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -154,6 +154,14 @@ def test_leaks_are_found_with_a_word_more_or_less(spark):
                  item.replace("Anna", "Mary Ann"), item[:len(item) // 3]) == [0, 1, 2]
 
 
+def test_verbatim_leaks_are_found_with_one_value_altered(spark):
+    # A made-up question.
+    item = ("When Anna walks to the old mill by the river with 12 friends then all of them sing and Anna pays "
+            "for the bread while the miller counts how many loaves each of the 12 friends can carry home")
+    assert leaks(spark, item, item.replace("Anna pays", "Eva pays"), item.replace("the 12 friends", "the 13 friends"),
+                 item.replace("When Anna", "When Maria").replace("Anna pays", "Eva pays").replace("12", "40")) == [0, 1]
+
+
 def test_audit_finds_each_damaged_record(spark):
     schema = "archive string, offset long, payload binary"
     good = [(f"f{i % 3}", i * 1000, bytes([i % 250]) * 50) for i in range(600)]
