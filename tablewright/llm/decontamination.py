@@ -27,6 +27,8 @@ UNITS = ("mm cm m km in ft mi mg g kg t oz lb ml l s sec min h hr hrs hours minu
          "percent usd eur gbp dollars euros pounds cents metres meters kilometres kilometers miles feet inches grams "
          "kilograms litres liters degrees watts volts").split()
 NUMBER, NAME, UNIT = "0", "¤", "°"
+MARKS = f"'{NUMBER}', '{NAME}', '{UNIT}'"
+MARK_HASHES = f"xxhash64('{NUMBER}'), xxhash64('{NAME}'), xxhash64('{UNIT}')"
 
 
 def plain(text: Column) -> Column:
@@ -58,21 +60,23 @@ def template(cleaned: Column) -> Column:
     return F.regexp_replace(slots, rf"(?<=0 )(?:{'|'.join(UNITS)})(?= |$)", UNIT)
 
 
+def runs(size: str, enough: str = "true") -> Column:
+    """A hash of every run of ``size`` words of the text _t, NULL where not ``enough``."""
+    # Binding the hashed words as w keeps them from being hashed again for every run.
+    return F.expr(f"""element_at(transform(array(transform(split(_t, ' '), x -> xxhash64(x))), w ->
+        if(size(w) < {size}, cast(array() as array<bigint>),
+           transform(sequence(1, size(w) - {size} + 1), i -> if({enough}, xxhash64(slice(w, i, {size})), null)))), 1)""")
+
+
 def windows(table: DataFrame, id_col: str, text_col: str, least_plain: int = 0) -> DataFrame:
     """_id, _at (place of the first word) and _hash of every window of ``WINDOW`` template words.
 
     With ``least_plain``, only windows with at least so many words that are no slots.
     """
-    marks = ", ".join(f"'{m}'" for m in (NUMBER, NAME, UNIT))
-    enough = f"size(filter(slice(t, i, {WINDOW}), w -> w not in ({marks}))) >= {least_plain}" if least_plain else "true"
-    # Binding the split text as t keeps it from being split again for every window.
-    hashes = F.expr(f"""element_at(transform(array(split(_t, ' ')), t ->
-        if(size(t) < {WINDOW}, cast(array() as array<bigint>),
-           transform(sequence(1, size(t) - {WINDOW - 1}),
-                     i -> if({enough}, xxhash64(slice(t, i, {WINDOW})), null)))), 1)""")
+    enough = f"size(filter(slice(w, i, {WINDOW}), x -> x not in ({MARK_HASHES}))) >= {least_plain}" if least_plain else "true"
     return (table.where(F.col(id_col).isNotNull())
             .select(F.col(id_col).alias("_id"), template(plain(F.col(text_col))).alias("_t"))
-            .select("_id", F.posexplode(hashes).alias("_at", "_hash")).where("_hash is not null"))
+            .select("_id", F.posexplode(runs(str(WINDOW), enough)).alias("_at", "_hash")).where("_hash is not null"))
 
 
 def neighbours(found: DataFrame) -> DataFrame:
@@ -103,12 +107,30 @@ def paired_words() -> Column:
             get(x.ours, cast(i + m._shift as int)) as ours)))), 1)""")
 
 
+def whole_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Leaks of the items without a usable window, which must occur as a whole and word for word; None without such items."""
+    texts = benchmark.where("item_id is not null").dropDuplicates(["item_id"])
+    usable = windows(texts, "item_id", "text", LEAST_PLAIN_WORDS).select(F.col("_id").alias("item_id"))
+    keys = (texts.join(usable, "item_id", "left_anti")
+            .select("item_id", plain(F.lower("text")).alias("_t"), template(plain(F.col("text"))).alias("_marks"))
+            .where("_t != ''").withColumn("_size", F.size(F.split("_t", " ")))
+            .select("item_id", "_size", F.element_at(runs("_size"), 1).alias("_hash"),
+                    F.expr(f"size(filter(split(_marks, ' '), w -> w in ({MARKS})))").cast("long").alias("n_slots")))
+    if keys.isEmpty():
+        return None
+    return (docs.where("doc_id is not null").select("doc_id", plain(F.lower("text")).alias("_t"))
+            .crossJoin(F.broadcast(keys.select("_size").distinct()))
+            .select("doc_id", "_size", F.explode(runs("_size")).alias("_hash"))
+            .join(small_side(keys, MOST_BROADCAST_WINDOWS), ["_size", "_hash"])
+            .select("doc_id", "item_id", F.lit(1.0).alias("cover"), "n_slots").distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST_COVER) -> DataFrame:
     """doc_id, item_id, cover (share of the item's windows found) and n_slots for every leak.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. NULL ids and
-    texts never match, and items of fewer than ``WINDOW`` words are too short
-    to be told from ordinary text. If an item leaks into a document several
+    texts never match. Items of fewer than ``WINDOW`` words, or with hardly any
+    words but slots, must occur word for word. If an item leaks into a document several
     times, the best cover is given. Repeated rows count once.
     """
     spelled = (benchmark.where("item_id is not null").dropDuplicates(["item_id"])
@@ -130,9 +152,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
     verbatim = (same / F.col("_windows") >= least_cover).alias("_verbatim")
     # Of a run of names the last one is compared: a sentence may begin with another word before the name.
     last = [F.substring_index(F.col(f"_slot.{side}"), NAME, -1).alias(f"_{side}") for side in ("theirs", "ours")]
-    marks = ", ".join(f"'{m}'" for m in (NUMBER, NAME, UNIT))
     slots = words.select("doc_id", "item_id", "_group", "cover", verbatim, F.explode_outer(
-        F.expr(f"filter(flatten(_words), w -> w.mark in ({marks}))")).alias("_slot"))
+        F.expr(f"filter(flatten(_words), w -> w.mark in ({MARKS}))")).alias("_slot"))
     values = (slots.select("doc_id", "item_id", "_group", "cover", "_verbatim", "_slot.place", *last)
               .groupBy("doc_id", "item_id", "_group", "cover", "_verbatim", "_theirs")
               .agg(F.size(F.collect_set("_ours")).alias("_values"), F.size(F.collect_set("place")).alias("_slots"))
@@ -143,6 +164,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
              .groupBy("doc_id", F.col("item_id.item_id").alias("item_id"), "_group")
              .agg(F.max(F.struct("cover", "_agrees", "n_slots")).alias("_best"))
              .where("_best._agrees").select("doc_id", "item_id", "_best.cover", "_best.n_slots"))
+    whole = whole_items(docs, benchmark)
+    leaks = leaks if whole is None else leaks.unionByName(whole)
     return leaks.groupBy("doc_id", "item_id").agg(F.max("cover").alias("cover"), F.max("n_slots").alias("n_slots"))
 
 

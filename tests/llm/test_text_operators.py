@@ -162,6 +162,12 @@ def test_verbatim_leaks_are_found_with_one_value_altered(spark):
                  item.replace("When Anna", "When Maria").replace("Anna pays", "Eva pays").replace("12", "40")) == [0, 1]
 
 
+def test_short_items_and_items_of_numbers_are_found_word_for_word(spark):
+    # Made-up questions.
+    for item in ("What is 12 plus 30?", "Add 1 2 3 4 and 5 6 7 8 to 9 10 11 12"):
+        assert leaks(spark, item, f"Some words. {item} And more.", item.lower(), item.replace("12", "13"), "What is") == [0, 1]
+
+
 def test_audit_finds_each_damaged_record(spark):
     schema = "archive string, offset long, payload binary"
     good = [(f"f{i % 3}", i * 1000, bytes([i % 250]) * 50) for i in range(600)]
