@@ -84,7 +84,8 @@ def train(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> TurnModel:
 
     ``labelled`` has transcript and line_states (array of int, one per line:
     twice the role's place in ``ROLES``, plus one where the line continues a
-    turn). Rows where the two do not have the same length are left out. With no
+    turn, or -1 where the role is unknown; such lines are not counted). Rows where
+    the two do not have the same length are left out. With no
     rows all sequences are equally likely but for the smoothing.
     """
     shapes = [(STATES,), (STATES, STATES), *((STATES, n) for n in SIZES)]
@@ -97,10 +98,12 @@ def train(labelled: DataFrame, most_rows: int = TRAINING_ROWS) -> TurnModel:
                 if states is None or len(lines) != len(states) or not lines:
                     continue
                 states, seen = np.asarray(states, np.int64), observe(lines)
-                totals[0][states[0]] += 1
-                np.add.at(totals[1], (states[:-1], states[1:]), 1)
+                known = states >= 0
+                totals[0][states[:1][known[:1]]] += 1
+                both = known[:-1] & known[1:]
+                np.add.at(totals[1], (states[:-1][both], states[1:][both]), 1)
                 for k in range(len(SIZES)):
-                    np.add.at(totals[2 + k], (states, seen[:, k]), 1)
+                    np.add.at(totals[2 + k], (states[known], seen[known, k]), 1)
         flat = np.concatenate([t.ravel() for t in totals])
         yield pd.DataFrame({"place": np.arange(len(flat)), "n": flat})
 
