@@ -227,13 +227,20 @@ def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col
     path = f"{scratch_dir(spark, 'equal-texts')}/first"
     body = F.col(text_col)
     key = [F.xxhash64(body).alias("_h"), F.xxhash64(F.lit(1), body).alias("_g"), F.octet_length(body).alias("_n")]
-    (docs.where(body.isNotNull()).select(F.col(id_col).alias("_i"), *key).groupBy("_h", "_g", "_n")
-     .agg(F.min("_i").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1")
+    (docs.where(body.isNotNull()).select(F.col(id_col).alias("_i"), *key)
+     .groupBy("_h", "_g", "_n", "_i").agg(F.count("*").alias("_rows")).groupBy("_h", "_g", "_n")
+     .agg(F.min(F.when(F.col("_i").isNotNull(), F.struct("_i", "_rows"))).alias("_least"), F.sum("_rows").alias("_copies"))
+     .where("_copies > 1").select("_h", "_g", "_n", F.col("_least._i").alias("_first"), "_least._rows")
      .write.parquet(path))
     copied = small_side(spark.read.parquet(path), MOST_BROADCAST_ROWS)
     marked = docs.select("*", *key).join(copied, ["_h", "_g", "_n"], "left").withColumn(
         "_copy", F.coalesce(F.col(id_col) > F.col("_first"), F.lit(False)))
-    single = marked.where(~F.col("_copy")).select(F.col(id_col).alias("id"), body.alias("text"))
+    single = marked.where(~F.col("_copy"))
+    if not spark.read.parquet(path).where("_rows > 1").isEmpty():
+        # Rows that repeat an id with its text are one document; only those are shuffled.
+        once = F.coalesce(F.col("_rows"), F.lit(1)) == 1
+        single = single.where(once).unionByName(single.where(~once).dropDuplicates([id_col, "_h", "_g", "_n"]))
+    single = single.select(F.col(id_col).alias("id"), body.alias("text"))
     passages = repeated_passages(single, length, batches=batches).select(F.col("id").alias("_id"), "cuts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("_n").cast("long").alias("end")))
     # Only ids are sent to every task; of the texts, only those that lose a passage are shuffled to their cuts.

@@ -98,6 +98,13 @@ def test_repeated_passages_match_brute_force(docs):
     assert {r.doc_id: tuple(r)[1:] for r in got} == want
 
 
+def test_rows_that_repeat_a_document_lose_nothing(spark):
+    text = " ".join(str(i * i) for i in range(100))
+    rows = [(1, text), (1, text), (2, text[:200] + " and more"), (3, text)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 200), (3, len(text))]
+
+
 def test_chunked_token_counts_match_whole_texts():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
