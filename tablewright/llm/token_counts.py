@@ -18,76 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.llm.byte_words import WordEncoder, encoder
+
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-BATCH_CHARS = 500_000
-
-
-def word_starts(encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Character offset at which each word of an encoding begins, and the number of tokens before it."""
-    ids = np.array([-1 if w is None else w for w in encoding.word_ids], np.int64)
-    first = np.flatnonzero(np.diff(ids, prepend=-2))
-    offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-    return offsets[first, 0], first
-
 
-def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of one text, encoded in chunks of about ``chunk`` characters.
 
-    A boundary near a chunk's end is not trusted: the cut may hide a longer
-    match or part of a special token, so the last characters are left out.
-    """
-    added = tokenizer.get_added_tokens_decoder().values()
-    margin = 8 + 2 * max([0, *(len(t.content) for t in added)])
-    total, begin, end = 0, 0, min(len(text), chunk)
-    encoding, skipped = tokenizer.encode(text[:end], add_special_tokens=False), 0
-    while end < len(text):
-        at, before = word_starts(encoding)
-        at = at + begin
-        usable = (before >= skipped) & (at <= end - margin)
-        back = max(overlap, 2 * margin)
-        while True:
-            next_begin = max(begin, end - back)
-            next_end = min(len(text), next_begin + max(chunk, 2 * back))
-            following = tokenizer.encode(text[next_begin:next_end], add_special_tokens=False)
-            next_at, next_before = word_starts(following)
-            next_at = next_at + next_begin
-            if next_begin == begin:  # widened over the whole chunk: start again from the last splice
-                next_skipped = skipped
-                break
-            common = np.intersect1d(at[usable], next_at[1:])
-            if len(common):
-                total += int(before[np.searchsorted(at, common[-1])]) - skipped
-                next_skipped = int(next_before[np.searchsorted(next_at, common[-1])])
-                break
-            back *= 2
-        encoding, skipped, begin, end = following, next_skipped, next_begin, next_end
-    return total + len(encoding.ids) - skipped
-
-
-def count_batch(tokenizer, texts: list[str | None], chunk: int, overlap: int) -> np.ndarray:
-    """Tokens per text; short texts are encoded together, long ones in chunks."""
-    counts = np.zeros(len(texts), np.int64)
-    waiting: list[int] = []
-    size = 0
-
-    def flush() -> None:
-        encoded = tokenizer.encode_batch_fast([texts[i] for i in waiting], add_special_tokens=False)
-        counts[waiting] = [len(e) for e in encoded]
-        waiting.clear()
-
-    for i, text in enumerate(texts):
-        if text and len(text) > chunk:
-            counts[i] = count_long(tokenizer, text, chunk, overlap)
-        elif text:
-            waiting.append(i)
-            size += len(text)
-            if size > BATCH_CHARS:
-                flush()
-                size = 0
-    if waiting:
-        flush()
-    return counts
+def count(words: WordEncoder, text: str | None, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+    """Tokens of one text; one of more than ``chunk`` characters is encoded in chunks."""
+    if not text:
+        return 0
+    if len(text) > chunk:
+        return sum(len(ids) for ids in words.spliced(text, chunk, overlap))
+    return len(words.ids(text)) // 4
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512, id_col: str = "doc_id",
@@ -100,15 +43,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512, id_col:
     columns are ignored, and an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        words = encoder(tokenizer_json)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            counts = count_batch(tokenizer, texts, chunk, overlap)
+            counts = np.array([count(words, t, chunk, overlap) for t in texts], np.int64)
             sizes = pa.array([len(t.encode()) if t else 0 for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(counts), pa.array(counts > limit)],
                                              names=[id_col, "n_bytes", "n_tokens", "over_limit"])
@@ -118,9 +56,12 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512, id_col:
         run, f"`{id_col}` {id_type}, n_bytes bigint, n_tokens bigint, over_limit boolean")
 
 
+def read_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """Content of the 50,257-entry byte-level vocabulary file in a folder, ``TOKENIZER_DIR`` by default."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def document_tokens_query(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of every document with the 50,257-entry byte-level vocabulary."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as f:
-        content = f.read()
-    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), content)
+    """Token count of every document."""
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_tokenizer(tokenizer_dir))

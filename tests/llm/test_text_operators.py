@@ -15,6 +15,7 @@ import pytest
 from tablewright.llm import decontamination, near_duplicates, quality_rules, source_mixing, suffix_dedup, token_counts
 from tablewright.llm import text_arrays as ta
 from tablewright.llm.archive_fixity import audit
+from tablewright.llm.byte_words import WordEncoder
 from tablewright.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,15 +107,20 @@ def test_rows_that_repeat_a_document_lose_nothing(spark):
 
 
 def test_chunked_token_counts_match_whole_texts():
-    tokenizers = pytest.importorskip("tokenizers")
-    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    pytest.importorskip("tokenizers")
+    os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    words = WordEncoder(token_counts.read_tokenizer())
+    whole = WordEncoder(token_counts.read_tokenizer())
+    whole.by_word = False
     pick = random.Random(5)
-    for _ in range(100):
-        text = "".join(pick.choice(["ab ", " " * pick.randint(1, 90), "<|endoftext|>", "it's", "é", "字",
-                                    "x" * pick.randint(1, 200), "\n\n", "12"]) for _ in range(pick.randint(1, 60)))
-        want = len(tokenizer.encode(text, add_special_tokens=False))
-        assert token_counts.count_long(tokenizer, text, pick.choice([40, 300]), pick.choice([4, 60])) == want
+    for _ in range(200):
+        text = "".join(pick.choice(["ab ", " " * pick.randint(1, 90), pick.choice(["<|endoftext|>", " "]), "it's", "é",
+                                    pick.choice("字ab"), "x" * pick.randint(1, 200), "\n\n", "12", "\x1c", "\x85", "²½", "ª_",
+                                    "'LL", " 're", "\xa0 "]) for _ in range(pick.randint(1, 60)))
+        want = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == want
+        for encoder in (words, whole):
+            assert token_counts.count(encoder, text, pick.choice([40, 300]), pick.choice([4, 60])) == len(want)
 
 
 def test_mix_keeps_sources_near_their_targets(docs):
