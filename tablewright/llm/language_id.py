@@ -3,8 +3,9 @@
 Texts are reduced to lower-case letters and single gaps, and every run of one
 to three characters is hashed into a fixed number of features. Training counts
 features per language; the table of log probabilities (features x languages)
-is small and fixed in size, and is sent to every task. A text's score per
-language is the sum of the table's rows over its n-grams.
+is bounded in size, with fewer features for very many languages, and is sent to
+every task. A text's score per language is the sum of the table's rows over its
+n-grams.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import text_arrays as ta
+from tablewright.operators.joins import small_side
 
 FEATURES = 1 << 15
 ROWS_PER_LANGUAGE = 1_000
-MOST_LANGUAGES = 200
+MOST_CELLS = 1 << 23  # features x languages
 
 
 def features(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,15 +51,16 @@ def features(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    log_prob: np.ndarray  # FEATURES x languages
+    log_prob: np.ndarray  # features x languages; their number is a power of two up to FEATURES
     log_prior: np.ndarray
 
     def predict(self, texts: ta.Texts) -> tuple[list[str], np.ndarray]:
         """Likeliest language and its posterior probability; ``und`` and 0 for texts without letters."""
         names: list[str] = []
         scores = []
-        for _, _, part in ta.slices(texts, ta.SLICE_BYTES // 4):
+        for _, _, part in ta.slices(texts):
             index, owner, n_letters = features(part)
+            index %= len(self.log_prob)
             total = np.stack([np.bincount(owner, self.log_prob[index, k], len(part))
                               for k in range(len(self.languages))], axis=1) + self.log_prior
             best = total.argmax(axis=1)
@@ -69,19 +72,17 @@ class LanguageModel:
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on up to ``rows_per_language`` texts of each language, picked by a hash of the id.
+    """Fit on all texts of a language, or on about ``rows_per_language`` of them picked by a hash of the id.
 
-    At most 200 languages are learned, the most frequent ones first. Rows
-    without a language are left out.
+    Every language that occurs is learned. Rows without a language are left
+    out; rows that repeat an id are picked together.
     """
     known = labelled.where(F.col(lang_col).isNotNull())
-    common = (known.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(MOST_LANGUAGES)
-              .select(lang_col))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    picked = (known.select(id_col, lang_col).join(F.broadcast(common), lang_col)
-              .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= rows_per_language)
-              .select(F.col(id_col).alias("_picked")).limit(MOST_LANGUAGES * rows_per_language))
-    sample = known.join(F.broadcast(picked.distinct()), F.col(id_col) == F.col("_picked"), "left_semi")
+    rows = known.groupBy(F.col(lang_col).alias("_lang")).agg(F.count("*").alias("_rows"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)).cast("double")
+    sample = (known.select(id_col, text_col, lang_col).join(small_side(rows), F.col(lang_col) == F.col("_lang"))
+              .where(place * F.col("_rows") < rows_per_language * (1 << 30)))
+    width = min(FEATURES, 1 << (MOST_CELLS // max(1, rows.count())).bit_length() - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -92,7 +93,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 index, owner, _ = features(part)
                 for lang in set(langs[i:j]):
                     mine = langs[i:j] == lang
-                    got = np.bincount(index[mine[owner]], minlength=FEATURES)
+                    got = np.bincount(index[mine[owner]] % width, minlength=width)
                     totals[lang] = totals.get(lang, 0) + got
                     rows[lang] = rows.get(lang, 0) + int(mine.sum())
         for lang, got in totals.items():
@@ -103,13 +104,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
              .select("lang", "texts", F.posexplode("counts").alias("feature", "n")).where("n > 0 or feature = 0"))
     found = parts.groupBy("lang", "feature").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).toPandas()
     languages = sorted(set(found["lang"]))
-    counts = np.zeros((FEATURES, len(languages)))
+    counts = np.zeros((width, len(languages)))
     place = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     counts[found["feature"].to_numpy(), place] = found["n"].to_numpy()
     texts = np.zeros(len(languages))
     first = (found["feature"] == 0).to_numpy()
     texts[place[first]] = found["texts"].to_numpy()[first]
-    log_prob = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * FEATURES)) if languages else counts
+    log_prob = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * width)) if languages else counts
     return LanguageModel(languages, log_prob.astype(np.float32), np.log(np.maximum(texts, 1) / max(texts.sum(), 1)))
 
 

@@ -161,15 +161,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     dropped one by one.
     """
     model = spark.sparkContext.broadcast(train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    at = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = ta.from_arrow(batch.column(at))
-            found = measure(texts)
-            good = ((found["n_words"] >= LEAST_WORDS)
-                    & (100 * found["n_repeat_words"] <= MOST_REPEATED_PERCENT * found["n_words"])
-                    & (model.value.probability(texts) >= KEEP_FROM))
-            yield batch.filter(pa.array(good))
+    @F.arrow_udf("boolean")
+    def good(column: pa.Array) -> pa.Array:
+        texts = ta.from_arrow(column)
+        found = measure(texts)
+        return pa.array((found["n_words"] >= LEAST_WORDS)
+                        & (100 * found["n_repeat_words"] <= MOST_REPEATED_PERCENT * found["n_words"])
+                        & (model.value.probability(texts) >= KEEP_FROM))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(good("text"))
