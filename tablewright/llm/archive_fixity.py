@@ -15,8 +15,6 @@ offset are hashed together and show up as a change.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,17 +68,18 @@ def audit(expected: DataFrame, found: DataFrame) -> DataFrame:
                 levels[depth] = spark.read.parquet(f"{root}/{name}-{depth}")
         trees.append(levels)
 
-    def descend(differing: DataFrame | None, depth: int) -> DataFrame:
+    damaged = None
+    for depth in range(LEVELS + 1, -1, -1):
         sides = [levels[depth] for levels in trees]
-        if differing is not None:
-            above = differing.select("archive", F.col("place").alias("_up"))
+        if damaged is not None:
+            above = damaged.select("archive", F.col("place").alias("_up"))
             sides = [s.withColumn("_up", _parent(depth)).join(above, ["archive", "_up"], "left_semi").drop("_up")
                      for s in sides]
-        return (sides[0].withColumnRenamed("digest", "expected_digest")
-                .join(sides[1].withColumnRenamed("digest", "found_digest"), ["archive", "place"], "full")
-                .where("not (expected_digest <=> found_digest)"))
-
-    damaged = reduce(descend, range(LEVELS + 1, -1, -1), None)
+        # The few nodes that differ are written, so that each level is compared once.
+        (sides[0].withColumnRenamed("digest", "expected_digest")
+         .join(sides[1].withColumnRenamed("digest", "found_digest"), ["archive", "place"], "full")
+         .where("not (expected_digest <=> found_digest)").write.parquet(f"{root}/differing-{depth}"))
+        damaged = spark.read.parquet(f"{root}/differing-{depth}")
     status = (F.when(F.col("found_digest").isNull(), "missing").when(F.col("expected_digest").isNull(), "extra")
               .otherwise("changed"))
     return damaged.select("archive", F.col("place").alias("offset"), status.alias("status"), "expected_digest",

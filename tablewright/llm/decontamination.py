@@ -22,6 +22,7 @@ from tablewright.operators.joins import small_side
 WINDOW = 8
 LEAST_PLAIN_WORDS = 5
 LEAST_COVER = 0.5
+SHORTEST_ITEM = 4
 MOST_BROADCAST_WINDOWS = 1_000_000
 UNITS = ("mm cm m km in ft mi mg g kg t oz lb ml l s sec min h hr hrs hours minutes seconds days weeks months years "
          "percent usd eur gbp dollars euros pounds cents metres meters kilometres kilometers miles feet inches grams "
@@ -113,14 +114,16 @@ def whole_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
     usable = windows(texts, "item_id", "text", LEAST_PLAIN_WORDS).select(F.col("_id").alias("item_id"))
     keys = (texts.join(usable, "item_id", "left_anti")
             .select("item_id", plain(F.lower("text")).alias("_t"), template(plain(F.col("text"))).alias("_marks"))
-            .where("_t != ''").withColumn("_size", F.size(F.split("_t", " ")))
+            .withColumn("_size", F.size(F.split("_t", " "))).where(F.col("_size") >= SHORTEST_ITEM)
             .select("item_id", "_size", F.element_at(runs("_size"), 1).alias("_hash"),
                     F.expr(f"size(filter(split(_marks, ' '), w -> w in ({MARKS})))").cast("long").alias("n_slots")))
-    if keys.isEmpty():
+    sizes = [r["_size"] for r in keys.select("_size").distinct().collect()]
+    if not sizes:
         return None
+    found = F.array(*[F.struct(F.lit(n).alias("_size"), runs(str(n)).alias("_hashes")) for n in sizes])
     return (docs.where("doc_id is not null").select("doc_id", plain(F.lower("text")).alias("_t"))
-            .crossJoin(F.broadcast(keys.select("_size").distinct()))
-            .select("doc_id", "_size", F.explode(runs("_size")).alias("_hash"))
+            .select("doc_id", F.explode(found).alias("_run"))
+            .select("doc_id", "_run._size", F.explode("_run._hashes").alias("_hash"))
             .join(small_side(keys, MOST_BROADCAST_WINDOWS), ["_size", "_hash"])
             .select("doc_id", "item_id", F.lit(1.0).alias("cover"), "n_slots").distinct())
 
@@ -130,7 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cover: float = LEAST
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. NULL ids and
     texts never match. Items of fewer than ``WINDOW`` words, or with hardly any
-    words but slots, must occur word for word. If an item leaks into a document several
+    words but slots, must occur word for word; those of fewer than
+    ``SHORTEST_ITEM`` words could be any phrase and are left out. If an item leaks into a document several
     times, the best cover is given. Repeated rows count once.
     """
     spelled = (benchmark.where("item_id is not null").dropDuplicates(["item_id"])

@@ -14,10 +14,13 @@ need a closer look:
    shingles in which it differs from the leader. Together these are the
    group's row of the matrix: every shingle with the number of members that
    hold it. Members that link to the leader are settled by that alone.
-3. For any other member, the shingles that nobody else in the group has bound
-   its overlap with the group. Only if 90 % of its set can be shared is the
-   group opened for it, and then it meets only members that share one of its
-   rarest differences. These pairs are checked exactly.
+3. Of the members left, the smallest one leads in turn and settles those that
+   link to it, as long as each turn settles a fair part of them.
+4. For a member that does not link to the first leader, the shingles that nobody
+   else in the group has bound its overlap with the group. Only if 90 % of its
+   set can be shared is the group opened for it, and then it meets only members
+   of other leaders that share one of its rarest differences. These pairs are
+   checked exactly.
 
 Work and storage follow the number of documents, not the square of a group's
 size, and no pair above the threshold is lost.
@@ -46,6 +49,7 @@ HOT_IN_SAMPLE = 50
 SAMPLE = 100
 SALTS = 64
 ROWS_AT_ONCE = 500
+FAIR_PART = 0.25
 MOST_BROADCAST_ROWS = 2_000_000
 
 
@@ -239,6 +243,40 @@ def _differences(shingle: int, percent: int):
     return run
 
 
+def follow_next_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """leader, id and ball of group members: the member that each one links to, or itself.
+
+    ``members`` has leader, id, n and the shingles ``added`` to and ``removed``
+    from the leader's. The smallest open id of every group leads the next turn.
+    Turns end when one settles less than ``FAIR_PART`` of the open members;
+    whoever is left follows nobody.
+    """
+    root = scratch_dir(members.sparkSession, "next-leaders")
+    members.write.parquet(f"{root}/open-0")
+    members = open_ = members.sparkSession.read.parquet(f"{root}/open-0")
+    settled, left, turn = None, open_.count(), 0
+    while left:
+        first = open_.groupBy("leader").agg(F.min_by(F.struct("id", "n", "added", "removed"), "id").alias("next"))
+        # Sets that differ from the leader in A and B differ from each other where A and B differ.
+        common = F.size(F.array_intersect("added", "next.added")) + F.size(F.array_intersect("removed", "next.removed"))
+        differ = (F.size("added") + F.size("removed") + F.size("next.added") + F.size("next.removed") - 2 * common)
+        total = F.col("n") + F.col("next.n")
+        near = 100 * (total - differ) >= percent * (total + differ)
+        turn += 1
+        (open_.join(first, "leader").select("leader", "id", F.when(near, F.col("next.id")).alias("ball"))
+         .write.parquet(f"{root}/turn-{turn}"))
+        done = members.sparkSession.read.parquet(f"{root}/turn-{turn}")
+        now = done.where("ball is not null")
+        settled = now if settled is None else settled.unionByName(now)
+        open_ = members.join(done.where("ball is null").select("leader", "id"), ["leader", "id"], "left_semi")
+        still = open_.count()
+        if left - still < FAIR_PART * left:
+            break
+        left = still
+    rest = open_.select("leader", "id", F.col("id").alias("ball"))
+    return rest if settled is None else settled.unionByName(rest)
+
+
 def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
     """Pairs (a, b) of group members that connect everything the threshold connects.
 
@@ -262,6 +300,8 @@ def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: i
     found = matrix.where("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     if matrix.where("not linked").isEmpty():
         return found
+    led = follow_next_leaders(matrix.where("not linked").drop("linked"), percent)
+    found = found.unionByName(led.where("id <> ball").select(F.col("id").alias("a"), F.col("ball").alias("b")))
 
     # A shingle counts as added (1) or removed (-1): both kinds tell members apart.
     one_kind = lambda name, sign: F.transform(name, lambda t: F.struct(t.alias("token"), F.lit(sign).alias("sign")))
@@ -282,23 +322,30 @@ def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: i
                   100 * (F.col("n") - (F.size("added") - F.col("added_shared"))) >= percent * F.col("n")))
               .withColumn("as_partner", size - least_linked + 1 - F.col("alone"))
               .withColumn("as_opener", size - least_open + 1 - F.col("alone")).withColumn("size", size)
-              .drop("added", "removed"))
+              .drop("added", "removed")
+              .join(led, ["leader", "id"], "left").withColumn("ball", F.coalesce("ball", "leader")))
     member.write.parquet(f"{root}/members-by-rarity")
     member = spark.read.parquet(f"{root}/members-by-rarity")
 
     def prefix(length: str, side: str) -> DataFrame:
         first = F.slice("common", F.lit(1), F.greatest(F.col(length), F.lit(0)).cast("int"))
-        return member.select("leader", "id", "may_open", "n", "alone", "size", F.posexplode(first)).select(
+        return member.select("leader", "id", "ball", "may_open", "n", "alone", "size", F.posexplode(first)).select(
             "leader", "col.token", "col.sign", "may_open", F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
-            F.col("size").alias(f"size_{side}"), (F.col("size") - F.col("alone") - F.col("pos")).alias(f"left_{side}"))
+            F.col("ball").alias(f"ball_{side}"), F.col("size").alias(f"size_{side}"),
+            (F.col("size") - F.col("alone") - F.col("pos")).alias(f"left_{side}"))
 
     # Where two members first agree bounds how many differences they can share; linked ones must share enough.
     total = F.col("n_a") + F.col("n_b")
     allowed = F.floor(total * F.lit(100 - percent) / F.lit(100 + percent))
     enough = 2 * F.least("left_a", "left_b") >= F.col("size_a") + F.col("size_b") - allowed
-    pairs = (prefix("as_opener", "a").where("may_open").drop("may_open")
-             .join(prefix("as_partner", "b").drop("may_open"), ["leader", "token", "sign"])
-             .where((F.col("a") != F.col("b")) & enough).select("leader", "a", "b").distinct())
+    key = ["leader", "token", "sign"]
+    partners = prefix("as_partner", "b").drop("may_open")
+    # Where all who share a difference follow one leader, they are connected already.
+    followed = partners.groupBy(*key).agg(F.min("ball_b").alias("low"), F.max("ball_b").alias("high"))
+    pairs = (prefix("as_opener", "a").where("may_open").drop("may_open").join(followed, key)
+             .where("low <> high or low <> ball_a").drop("low", "high")
+             .join(partners, key).where((F.col("ball_a") != F.col("ball_b")) & enough)
+             .select("leader", "a", "b").distinct())
     sides = [matrix.select("leader", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("added").alias(f"add_{x}"),
                            F.col("removed").alias(f"rem_{x}")) for x in "ab"]
     # Sets that differ from the leader in A and B differ from each other where A and B differ.
@@ -345,9 +392,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group of near copies (five words, similarity 0.8), with all its columns.
 
     The smallest id of a group stays, once if it repeats. Documents without
-    words have no copies and stay.
+    words have no copies and stay, as do those without an id.
     """
-    found = near_duplicate_components(docs, shingle=5, percent=80)
-    return (docs.dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null")
+    found = near_duplicate_components(named, shingle=5, percent=80)
+    return (named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
             .join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
             .select(docs.columns))

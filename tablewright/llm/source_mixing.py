@@ -159,9 +159,15 @@ def document_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, one row per copy, with the number of the copy."""
+    """The documents that the mix takes, one row per copy, with the number of the copy.
+
+    The number is the last column, ``copy``, or ``copy_`` with as many underscores
+    as it takes where the documents have a column of that name.
+    """
     taken = mix(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").groupBy("_id").agg(
         F.max("copies").alias("_copies"))
+    name = "copy"
+    while name in docs.columns:
+        name += "_"
     number = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
-            .select(*[docs[c] for c in docs.columns if c != "copy"], number.alias("copy")))
+    return docs.join(taken, F.col("doc_id") == F.col("_id")).select(*[docs[c] for c in docs.columns], number.alias(name))

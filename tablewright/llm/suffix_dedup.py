@@ -221,8 +221,11 @@ def cut(text: str | None, cuts: list[dict] | None) -> tuple[bytes, int, int]:
     return b"".join(kept), removed, n_runs
 
 
-def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with a column _cuts: equal texts are searched once, and all but the first are cut whole."""
+def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a column _cuts: the rows with repeated passages, and the others.
+
+    Equal texts are searched once, and all but the first are cut whole.
+    """
     spark = docs.sparkSession
     path = f"{scratch_dir(spark, 'equal-texts')}/first"
     body = F.col(text_col)
@@ -241,7 +244,7 @@ def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col
         once = F.coalesce(F.col("_rows"), F.lit(1)) == 1
         single = single.where(once).unionByName(single.where(~once).dropDuplicates([id_col, "_h", "_g", "_n"]))
     single = single.select(F.col(id_col).alias("id"), body.alias("text"))
-    passages = repeated_passages(single, length, batches=batches).select(F.col("id").alias("_id"), "cuts")
+    passages = repeated_passages(single, length, batches=batches).select(F.col("id").alias("_id"), F.col("cuts").alias("_passages"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("_n").cast("long").alias("end")))
     # Only ids are sent to every task; of the texts, only those that lose a passage are shuffled to their cuts.
     ids = small_side(passages.select(F.col("_id").alias("_some")), MOST_BROADCAST_ROWS)
@@ -250,8 +253,8 @@ def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col
     cut_whole = F.when(F.col("_copy") & (F.col("_n") >= length), whole)
     kept = [*docs.columns, "_cuts"]
     return (searched.join(ids, same, "left_semi").join(passages, F.col(id_col) == F.col("_id"))
-            .withColumn("_cuts", F.col("cuts")).select(kept)
-            .unionByName(marked.join(ids, same & ~F.col("_copy"), "left_anti").withColumn("_cuts", cut_whole).select(kept)))
+            .withColumn("_cuts", F.col("_passages")).select(kept),
+            marked.join(ids, same & ~F.col("_copy"), "left_anti").withColumn("_cuts", cut_whole).select(kept))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, id_col: str = "doc_id",
@@ -271,8 +274,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES
                  pa.array([d[3] for d in done], pa.int64()), pa.array([sha256(d[1]).hexdigest() for d in done], pa.string())],
                 names=[id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    texts = docs.select(id_col, text_col)
-    return _with_cuts(texts, length, batches, id_col, text_col).mapInArrow(
+    cut_up, rest = _with_cuts(docs.select(id_col, text_col), length, batches, id_col, text_col)
+    return cut_up.unionByName(rest).mapInArrow(
         run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
@@ -284,14 +287,16 @@ def document_repeats_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated passages, with all their columns; n_chars follows the new text.
 
-    Cuts are widened to whole characters. A document of which only white space
-    is left is dropped.
+    Cuts are widened to whole characters. A document that loses all but white
+    space is dropped; one that loses nothing stays as it is.
     """
-    shorten = F.udf(lambda t, c: cut(t, c)[0].decode("utf-8", "ignore") if t and c else t, "string")
-    left = _with_cuts(docs, LENGTH, BATCHES, "doc_id", "text")
-    changed = F.col("_cuts").isNotNull()
-    new = left.withColumn("text", F.when(changed, shorten("text", "_cuts")).otherwise(F.col("text")))
+    @F.arrow_udf("string")
+    def shorten(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array([cut(t, c)[0].decode("utf-8", "ignore") for t, c in zip(texts.to_pylist(), cuts.to_pylist())],
+                        pa.string())
+
+    cut_up, rest = _with_cuts(docs, LENGTH, BATCHES, "doc_id", "text")
+    shorter = cut_up.withColumn("text", shorten("text", "_cuts")).where(F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        new = new.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
-                             .otherwise(F.col("n_chars")))
-    return new.where(~changed | (F.trim("text") != "")).select(docs.columns)
+        shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shorter.select(docs.columns).unionByName(rest.where("_cuts is null").select(docs.columns))

@@ -84,6 +84,24 @@ def test_near_duplicate_components_match_all_pairs(docs, shingle, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_links_grow_with_the_members_of_a_group(spark):
+    pick = random.Random(6)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=6)) for _ in range(400)]
+    for members in (100, 300):
+        # Made-up near copies of two texts in one group whose leader links to none of them.
+        rows = [(0, " ".join(pick.choices(words, k=200)))]
+        for k in range(members):
+            text = (words[:200] if k % 2 else words[200:]).copy()
+            text[pick.randrange(200)] = pick.choice(words)
+            rows.append((k + 1, " ".join(text)))
+        texts = spark.createDataFrame(rows, "id long, text string")
+        groups = texts.selectExpr("id as node", "0L as component")
+        found = near_duplicates.links(texts, groups)
+        assert found.count() <= 2 * members
+        sizes = connected_components(found).groupBy("component").count().collect()
+        assert sorted((r.component, r["count"]) for r in sizes) == [(1, members // 2), (2, members // 2)]
+
+
 def test_repeated_passages_match_brute_force(docs):
     seen, want = set(), {}
     for i, text in sorted(as_dict(docs).items()):
