@@ -84,11 +84,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int, descr
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
             .join(F.broadcast(picked), "_id").select("_id", "_label", "_text")
-            .mapInArrow(run, f"id {id_type}, label int, row binary").toPandas())
-    rows = rows.sort_values("id", kind="stable").drop_duplicates("id") if len(rows) else pd.DataFrame(
-        {"label": [], "row": []})
-    data = np.frombuffer(b"".join(rows["row"]), np.float32)
-    return data.reshape(len(rows), -1) if len(rows) else np.zeros((0, 0), np.float32), rows["label"].to_numpy(float)
+            .mapInArrow(run, f"id {id_type}, label int, row binary").toArrow())
+    found = pd.DataFrame({"id": rows["id"].to_pylist(), "label": rows["label"].to_pylist()})
+    order = found.sort_values("id", kind="stable").drop_duplicates("id").index
+    if not len(order):
+        return np.zeros((0, 0), np.float32), np.zeros(0)
+    data = np.stack([np.frombuffer(rows["row"][int(k)].as_buffer(), np.float32) for k in order])
+    return data, found["label"].to_numpy(float)[order]
 
 
 def minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int = 300, rate: float = 0.05

@@ -303,11 +303,15 @@ def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: i
     led = follow_next_leaders(matrix.where("not linked").drop("linked"), percent)
     found = found.unionByName(led.where("id <> ball").select(F.col("id").alias("a"), F.col("ball").alias("b")))
 
-    # A shingle counts as added (1) or removed (-1): both kinds tell members apart.
+    # A shingle counts as added (1) or removed (-1): both kinds tell members apart. Those who follow one leader are
+    # connected already, so only differences that followers of several leaders share can connect more.
     one_kind = lambda name, sign: F.transform(name, lambda t: F.struct(t.alias("token"), F.lit(sign).alias("sign")))
-    rows = matrix.select("leader", "id", "n", "linked", F.explode(F.concat(
-        one_kind("added", 1), one_kind("removed", -1))).alias("d")).select("leader", "id", "n", "linked", "d.*")
-    held = rows.groupBy("leader", "token", "sign").agg(F.count("*").alias("held")).where("held > 1")
+    matrix = matrix.join(led, ["leader", "id"], "left").withColumn("ball", F.coalesce("ball", "leader"))
+    rows = matrix.select("leader", "id", "ball", F.explode(F.concat(
+        one_kind("added", 1), one_kind("removed", -1))).alias("d")).select("leader", "id", "ball", "d.*")
+    held = (rows.groupBy("leader", "token", "sign")
+            .agg(F.count("*").alias("held"), F.min("ball").alias("low"), F.max("ball").alias("high"))
+            .where("low <> high").drop("low", "high"))
     shared = rows.join(held, ["leader", "token", "sign"])
     size = F.size("added") + F.size("removed")
     # Of its differences in order of rarity, a member needs only the first few: any partner shares one of them.
@@ -320,10 +324,9 @@ def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: i
               .withColumn("alone", size - F.size("common"))
               .withColumn("may_open", ~F.col("linked") & (
                   100 * (F.col("n") - (F.size("added") - F.col("added_shared"))) >= percent * F.col("n")))
-              .withColumn("as_partner", size - least_linked + 1 - F.col("alone"))
+              .withColumn("as_partner", size - F.greatest(least_linked, least_open) + 1 - F.col("alone"))
               .withColumn("as_opener", size - least_open + 1 - F.col("alone")).withColumn("size", size)
-              .drop("added", "removed")
-              .join(led, ["leader", "id"], "left").withColumn("ball", F.coalesce("ball", "leader")))
+              .drop("added", "removed"))
     member.write.parquet(f"{root}/members-by-rarity")
     member = spark.read.parquet(f"{root}/members-by-rarity")
 
@@ -338,13 +341,9 @@ def links(docs: DataFrame, groups: DataFrame, shingle: int = SHINGLE, percent: i
     total = F.col("n_a") + F.col("n_b")
     allowed = F.floor(total * F.lit(100 - percent) / F.lit(100 + percent))
     enough = 2 * F.least("left_a", "left_b") >= F.col("size_a") + F.col("size_b") - allowed
-    key = ["leader", "token", "sign"]
-    partners = prefix("as_partner", "b").drop("may_open")
-    # Where all who share a difference follow one leader, they are connected already.
-    followed = partners.groupBy(*key).agg(F.min("ball_b").alias("low"), F.max("ball_b").alias("high"))
-    pairs = (prefix("as_opener", "a").where("may_open").drop("may_open").join(followed, key)
-             .where("low <> high or low <> ball_a").drop("low", "high")
-             .join(partners, key).where((F.col("ball_a") != F.col("ball_b")) & enough)
+    pairs = (prefix("as_opener", "a").where("may_open").drop("may_open")
+             .join(prefix("as_partner", "b").drop("may_open"), ["leader", "token", "sign"])
+             .where((F.col("ball_a") != F.col("ball_b")) & enough)
              .select("leader", "a", "b").distinct())
     sides = [matrix.select("leader", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("added").alias(f"add_{x}"),
                            F.col("removed").alias(f"rem_{x}")) for x in "ab"]

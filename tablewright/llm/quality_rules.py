@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LAB
     held = np.zeros(len(y), bool)
     for label in (0, 1):
         held[np.flatnonzero(y == label)[::5]] = True
-    scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)
+    scale = (1 / np.sqrt(x.mean(axis=0) + 1e-5)).astype(np.float32)
     xs, ys = x[~held] * scale, y[~held]
     share = np.where(ys == 1, 0.5 / ys.sum(), 0.5 / (1 - ys).sum())
 
