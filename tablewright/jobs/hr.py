@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.aggregates import mean_rounded
+from tablewright.operators.hierarchy import subtree_totals
 from tablewright.operators.joins import chain_tops, childless, orphans, parent_lookup, small_side
 from tablewright.operators.windows import ordered_within_groups
 from tablewright.sources.files import read_parquet, write_outputs
@@ -150,6 +151,15 @@ def reporting_chain(employees: DataFrame) -> DataFrame:
     return chain_tops(employees, "employee_id", "manager_id")
 
 
+def manager_rollup(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Everyone who works under each manager, directly or through others, and their current payroll."""
+    paid = employees.join(current_salary(employees, salaries).select("employee_id", "salary"), "employee_id", "left")
+    below = subtree_totals(paid, "employee_id", "manager_id", "salary")
+    return below.join(employees.select("employee_id", "employee_name"), "employee_id").select(
+        "employee_id", "employee_name", F.col("direct").alias("direct_reports"), F.col("below").alias("all_reports"),
+        F.col("depth").alias("levels"), F.col("total").alias("payroll"))
+
+
 # Report name -> builder over (employees, departments, salaries) for the eight join outputs.
 REPORTS = {
     "employees_with_department": lambda e, d, s: employees_with_department(e, d),
@@ -173,6 +183,27 @@ def run_join_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
             t.unpersist()
 
 
+def manager_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e, _, s = load_tables(spark, tables_dir)
+    return manager_rollup(e, s)
+
+
+MANAGER_ROLLUP_SQL = """
+WITH RECURSIVE latest AS (
+    SELECT employee_id, max(salary) AS salary FROM salaries s
+    WHERE effective_date = (SELECT max(effective_date) FROM salaries t WHERE t.employee_id = s.employee_id) GROUP BY 1
+), link AS (SELECT e.employee_id, m.employee_id AS manager_id FROM employees e JOIN employees m ON e.manager_id = m.employee_id),
+chain AS (
+    SELECT employee_id, manager_id, 1 AS steps FROM link
+    UNION ALL SELECT c.employee_id, l.manager_id, steps + 1 FROM chain c JOIN link l ON c.manager_id = l.employee_id
+)
+SELECT m.employee_id, m.employee_name, count(*) FILTER (WHERE steps = 1) AS direct_reports, count(*) AS all_reports,
+       max(steps) AS levels, coalesce(sum(salary), 0)::BIGINT AS payroll
+FROM chain c JOIN employees m ON m.employee_id = c.manager_id LEFT JOIN latest ON latest.employee_id = c.employee_id
+GROUP BY m.employee_id, m.employee_name
+"""
+
+
 def employees_with_department_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     e, d, _ = load_tables(spark, tables_dir)
     return employees_with_department(e, d)

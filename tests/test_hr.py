@@ -22,6 +22,7 @@ CASES = [
     (hr.department_payroll_query, hr.DEPARTMENT_PAYROLL_SQL),
     (hr.reporting_chain_query, hr.REPORTING_CHAIN_SQL),
     (hr.salary_changes_query, hr.SALARY_CHANGES_SQL),
+    (hr.manager_rollup_query, hr.MANAGER_ROLLUP_SQL),
 ]
 
 
