@@ -11,6 +11,8 @@ region and the ten largest countries by population and by area follow.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,19 @@ from tablewright.functions.nested import array_first, map_first_value
 from tablewright.operators.profile import quality_report as _quality_report
 from tablewright.operators.select import top_k
 from tablewright.plans.workspace import scratch_dir
-from tablewright.sources.api import audit_landed, land_payloads, parse_records, read_landed
+from tablewright.sources.api import (
+    DEFAULT_TIMEOUT,
+    Transport,
+    audit_landed,
+    fetch_payloads,
+    http_transport,
+    land_payloads,
+    parse_records,
+    read_landed,
+    require_arrays,
+)
 from tablewright.sources.files import write_csv, write_parquet
+from tablewright.sources.release import Release
 
 # Declared schema of one payload: an array of country records.
 PAYLOAD_SCHEMA = T.ArrayType(T.StructType([
@@ -112,3 +125,27 @@ def run_countries(spark: SparkSession, payloads: DataFrame, landing_dir: str, ou
     for name, df in outputs.items():
         write_csv(df, f"{base}/{name}.csv")
     return {"clean": clean, "quality": quality_report(clean), **outputs}
+
+
+def run_from_api(spark: SparkSession, requests: DataFrame, out_dir: str, transport: Transport = http_transport,
+                 timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Entry point: from requests (payload_id, url) to all country outputs, published together.
+
+    The answers are landed first and everything is made of the landed copy. A
+    failed request, or a body that is no JSON array, raises before any table is
+    written; what was published before stays as it was. The quality checks are
+    logged. Returns output, format and rows of every output.
+    """
+    release = Release(spark, out_dir)
+    landed = read_landed(spark, land_payloads(fetch_payloads(requests, transport, timeout),
+                                              release.path("countries_raw", "json")))
+    require_arrays(landed)
+    release.add("countries_raw", "json", landed)
+    clean = release.write("countries_clean", "parquet", flatten(parse_records(landed, PAYLOAD_SCHEMA)))
+    release.write("countries_clean", "csv", clean)
+    for check in quality_report(clean).collect():
+        logging.getLogger(__name__).info("quality: %s %s %s", *check)
+    release.write("countries_by_region", "csv", region_summary(clean))
+    release.write("top_countries_by_population", "csv", top_population(clean))
+    release.write("top_countries_by_area", "csv", top_area(clean))
+    return release.publish()

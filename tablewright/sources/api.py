@@ -3,23 +3,29 @@
 A table of requests becomes a table of response bodies: each task fetches the
 requests of its partition through a *transport* (a function ``(url, timeout)
 -> text``). Timeouts, HTTP errors and connection errors are not retried; they
-fail the task and so abort the run. Bodies are landed as JSON text files, one
-file per payload, and every later step parses the landed copy, so re-running
-an action never calls the API again.
+fail the task and so abort the run. Bodies are landed as JSON text, many of them
+end to end in one file with a table of their places, so the number of files
+follows the bytes and not the requests. Every later step parses the landed copy,
+so re-running an action never calls the API again.
 """
 
 from __future__ import annotations
 
+import math
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.plans.workspace import scratch_dir
+
 # Seconds a request may take before it fails the run.
 DEFAULT_TIMEOUT = 30
+# Bytes of bodies that share a file; a longer body makes its file as much longer.
+PACK_BYTES = 32 * 1024 * 1024
 
 Transport = Callable[[str, float], str]
 
@@ -43,22 +49,41 @@ def fetch_payloads(requests: DataFrame, transport: Transport = http_transport, t
     return requests.select(id_col, url_col).mapInPandas(fetch, schema)
 
 
-def land_payloads(payloads: DataFrame, landing_dir: str, id_col: str = "payload_id") -> str:
-    """Write each body unchanged as its own text file under ``landing_dir/payload_id=<id>/``."""
-    (payloads.select(id_col, "body").repartition(id_col)
-     .write.mode("overwrite").partitionBy(id_col).text(landing_dir))
+def land_payloads(payloads: DataFrame, landing_dir: str, id_col: str = "payload_id", pack_bytes: int = PACK_BYTES) -> str:
+    """Write all bodies unchanged to text files of about ``pack_bytes`` under ``landing_dir``.
+
+    ``landing_dir/places`` tells for each payload its file, first byte and number
+    of bytes. Answers are written down as they come in, so each is fetched once.
+    """
+    spark = payloads.sparkSession
+    fetched = f"{scratch_dir(spark, 'fetched')}/answers"
+    (payloads.select(F.monotonically_increasing_id().alias("n"), F.col(id_col).alias("payload_id"), "body")
+     .write.parquet(fetched))
+    answers = spark.read.parquet(fetched)
+    size = F.octet_length("body").cast("bigint")
+    packs = max(1, math.ceil((answers.agg(F.sum(size)).first()[0] or 0) / pack_bytes))
+    answers = answers.withColumn("pack", F.pmod(F.xxhash64("n"), F.lit(packs)).cast("int"))
+    before = Window.partitionBy("pack").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    (answers.select("n", "payload_id", "pack", size.alias("length"))
+     .select("payload_id", "pack", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("first"), "length")
+     .write.mode("overwrite").parquet(f"{landing_dir}/places"))
+    (answers.groupBy("pack").agg(F.array_sort(F.collect_list(F.struct("n", "body"))).alias("held"))
+     .select("pack", F.array_join(F.col("held.body"), "").alias("value"))
+     .write.mode("overwrite").partitionBy("pack").text(f"{landing_dir}/bodies"))
     return landing_dir
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``(payload_id, body)`` of every landed payload, each file read whole.
-
-    The text writer ends every file with one line separator after the body;
-    exactly that one is removed, so the body comes back byte for byte.
-    """
-    value = F.col("value")
-    body = F.when(value.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
-    return spark.read.text(landing_dir, wholetext=True).select(F.col("payload_id"), body.alias("body"))
+    """``(payload_id, body)`` of every landed payload, cut out of its file byte for byte."""
+    places = spark.read.parquet(f"{landing_dir}/places")
+    files = spark.read.text(f"{landing_dir}/bodies", wholetext=True)
+    if "pack" not in files.columns:  # nothing was landed
+        return places.select("payload_id", F.lit(None).cast("string").alias("body"))
+    files = files.select("pack", F.col("value").cast("binary").alias("bytes"))
+    places = places.groupBy("pack").agg(F.collect_list(F.struct("payload_id", "first", "length")).alias("places"))
+    cut = F.transform("places", lambda p: F.struct(p["payload_id"].alias("payload_id"), F.substring(
+        F.col("bytes"), (p["first"] + 1).cast("int"), p["length"].cast("int")).cast("string").alias("body")))
+    return files.join(places, "pack").select(F.explode(cut).alias("landed")).select("landed.*")
 
 
 def audit_landed(payloads: DataFrame, landed: DataFrame, id_col: str = "payload_id") -> DataFrame:
@@ -79,3 +104,10 @@ def parse_records(landed: DataFrame, array_schema: T.ArrayType) -> DataFrame:
     """One row per record of each landed JSON array, parsed with a declared schema."""
     parsed = landed.select("payload_id", F.explode(F.from_json("body", array_schema)).alias("r"))
     return parsed.select("payload_id", "r.*")
+
+
+def require_arrays(landed: DataFrame) -> None:
+    """Fail unless every landed body is a JSON array; the error names some that are not."""
+    wrong = [r["payload_id"] for r in landed.where(F.json_array_length("body").isNull()).select("payload_id").take(5)]
+    if wrong:
+        raise ValueError(f"answers that are no JSON array, for example those of requests {wrong}")

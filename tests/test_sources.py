@@ -10,7 +10,8 @@ import pytest
 
 from tablewright.jobs import countries
 from tablewright.sources import api
-from tablewright.sources.files import read_by_suffix, read_json_flatten, write_by_suffix
+from tablewright.sources.files import path_exists, read_by_suffix, read_json_flatten, write_by_suffix
+from tablewright.sources.release import published, read_published
 
 # Made-up country records; map keys are deliberately not in alphabetical order.
 RECORDS = [
@@ -116,3 +117,40 @@ def test_multi_line_payloads_land_untouched_and_parse(spark, scratch):
     assert sorted(r.country_name for r in clean.collect()) == ["Alpha", "Beta"]
     landed = {r.payload_id: r.body for r in api.read_landed(spark, f"{scratch}/landing").collect()}
     assert landed[0] == json.dumps(RECORDS, indent=2, ensure_ascii=False) + "\n"
+
+
+def test_the_number_of_landed_files_follows_the_bytes(spark, scratch):
+    import glob
+
+    # Made-up bodies: line breaks of all kinds, white space at the ends, repeated, empty and missing ones.
+    bodies = [" []\r\n", "", None, "é\u2028\x85\n", "x" * 5000, "[1]", "[1]"] + ["[%d]" % k for k in range(200)]
+    payloads = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    api.land_payloads(payloads, scratch, pack_bytes=2000)
+    assert {r.payload_id: r.body for r in api.read_landed(spark, scratch).collect()} == dict(enumerate(bodies))
+    assert len(glob.glob(f"{scratch}/bodies/*/*.txt")) <= 4
+    api.land_payloads(payloads.limit(0), scratch)
+    assert api.read_landed(spark, scratch).count() == 0
+
+
+def test_api_run_publishes_all_outputs_or_none(spark, scratch):
+    def missing(url: str, timeout: float) -> str:
+        if url.endswith("1"):
+            raise urllib.error.HTTPError(url, 503, "unavailable", {}, None)
+        return "[]"
+
+    with pytest.raises(Exception):
+        countries.run_from_api(spark, _requests(spark), scratch, missing)
+    with pytest.raises(ValueError, match="no JSON array"):
+        countries.run_from_api(spark, _requests(spark), scratch, lambda url, timeout: '{"message": "try later"}')
+    assert not path_exists(spark, f"{scratch}/manifest")
+    want = {("countries_raw", "json"): 2, ("countries_clean", "csv"): 2, ("countries_clean", "parquet"): 2,
+            ("countries_by_region", "csv"): 1, ("top_countries_by_population", "csv"): 2, ("top_countries_by_area", "csv"): 1}
+    got = countries.run_from_api(spark, _requests(spark), scratch, fake_transport).collect()
+    assert {(r.output, r.format): r.rows for r in got} == want
+    # A later run that fails leaves what was published, and one without records replaces it.
+    with pytest.raises(ValueError):
+        countries.run_from_api(spark, _requests(spark), scratch, lambda url, timeout: "[")
+    clean = read_published(spark, scratch, "countries_clean", "parquet")
+    assert sorted(r.country_name for r in clean.collect()) == ["Alpha", "Beta"]
+    countries.run_from_api(spark, _requests(spark), scratch, lambda url, timeout: " []")
+    assert {r.rows for r in published(spark, scratch).collect()} == {0, 2}
