@@ -7,6 +7,7 @@ from tablewright.functions.dates import (
     parse_date,
     parse_date_or_sentinel,
     parse_date_two_digit_year,
+    truncate_local,
     try_parse_date,
 )
 from tablewright.functions.nested import array_first, map_first_value
@@ -58,5 +59,6 @@ __all__ = [
     "round_half_even",
     "round_half_up",
     "slice_text",
+    "truncate_local",
     "try_parse_date",
 ]

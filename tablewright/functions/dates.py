@@ -66,6 +66,13 @@ def date_from_parts(year: int | Column, month_abbrev: Column | str, day: Column
     return F.make_date(y, month, _c(day).cast("int"))
 
 
+def truncate_local(col: Column | str, minutes: int = 60) -> Column:
+    """A ``TIMESTAMP_NTZ`` cut to whole steps of ``minutes`` since midnight, whatever the session's time zone."""
+    c = _c(col)
+    of_day = F.hour(c) * 60 + F.minute(c)
+    return F.timestamp_add("MINUTE", of_day - F.pmod(of_day, F.lit(minutes)), F.to_date(c).cast("timestamp_ntz"))
+
+
 def month_label(col: Column | str) -> Column:
     """``yyyy-MM`` text for a date."""
     return F.date_format(_c(col), "yyyy-MM")

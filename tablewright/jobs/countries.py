@@ -34,6 +34,7 @@ from tablewright.sources.api import (
 )
 from tablewright.sources.files import write_csv, write_parquet
 from tablewright.sources.release import Release
+from tablewright.sources.shapes import document_shapes
 
 # Declared schema of one payload: an array of country records.
 PAYLOAD_SCHEMA = T.ArrayType(T.StructType([
@@ -91,6 +92,11 @@ FROM api_payloads
 """
 
 
+def answer_shapes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of all API answers with their types, and where the answers disagree on one."""
+    return document_shapes(spark.read.parquet(f"{tables_dir}/api_payloads.parquet"))
+
+
 def quality_report(clean: DataFrame) -> DataFrame:
     """Rows and columns, NULLs per column, duplicate codes and countries per region."""
     return _quality_report(clean, "country_code", "region")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.numbers import round_half_even
-from tablewright.operators.clean import column_means
+from tablewright.operators.clean import impute_mean
 from tablewright.operators.select import where_compare
 from tablewright.sources.database import read_sql_table
 from tablewright.sources.files import read_parquet, shape_of, write_csv
@@ -27,23 +27,15 @@ CLEAN_COLUMNS = ["Store_ID", "Month", "Dept", "IsHoliday", "Weekly_Sales", "CPI"
 
 
 def clean_sales(sales: DataFrame, extra: DataFrame, threshold: float = BIG_WEEK) -> DataFrame:
-    """Join, mean-impute every numeric column, derive ``Month``, keep big weeks, seven columns.
+    """Join, fill every numeric column with its mean, derive ``Month``, keep big weeks, seven columns.
 
-    Floating columns take the mean as is; integral columns (store and holiday
-    codes) take it rounded half to even so they stay integral. All means come
-    from one aggregate over the joined rows, returned as a single row.
+    Filled columns are doubles, store numbers included, so no mean is rounded.
+    Only the holiday flag stays an integer.
     """
     joined = sales.join(extra, "index", "inner")
-    numeric = [f for f in joined.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != "index"]
-    means = column_means(joined, [f.name for f in numeric])
-    fills = {}
-    for f in numeric:
-        mean = F.lit(means[f.name]).cast("double")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
-            fills[f.name] = F.coalesce(F.col(f.name).cast("double"), mean)
-        else:
-            fills[f.name] = F.coalesce(F.col(f.name), F.bround(mean, 0).cast(f.dataType))
-    filled = joined.withColumns(fills).withColumn("Month", F.month("Date").cast("int"))
+    numeric = [f.name for f in joined.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != "index"]
+    filled = (impute_mean(joined, numeric).withColumn("Month", F.month("Date").cast("int"))
+              .withColumn("IsHoliday", F.col("IsHoliday").cast("bigint")))
     return where_compare(filled, "Weekly_Sales", ">", threshold).select(*CLEAN_COLUMNS)
 
 

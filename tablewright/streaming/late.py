@@ -6,7 +6,7 @@ reading the rows in arrival order would have had. Computing it in batch gives
 the same split a streaming job would make, independent of micro-batch sizes.
 
 The running maximum over arrival order is computed in two levels so no task
-sees the whole table: within arrival-time buckets (one minute by default), and
+sees the whole table: within each minute of arrival, and
 across the per-bucket maxima, a table with one row per bucket.
 """
 
@@ -17,15 +17,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import truncate_local
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
 def flag_late_rows(df: DataFrame, event_col: str, arrival_col: str,
-                   allowed: dt.timedelta = dt.timedelta(hours=1), bucket_unit: str = "minute",
-                   flag: str = "is_late") -> DataFrame:
+                   allowed: dt.timedelta = dt.timedelta(hours=1), flag: str = "is_late") -> DataFrame:
     """``df`` with a boolean ``flag`` column marking late rows (rows are not dropped)."""
-    per_arrival = (df.groupBy(arrival_col).agg(F.max(event_col).alias("_mx"))
-                   .withColumn("_bucket", F.date_trunc(bucket_unit, F.col(arrival_col))))
+    local = df.schema[arrival_col].dataType.simpleString() == "timestamp_ntz"
+    minute = truncate_local(arrival_col, 1) if local else F.date_trunc("minute", F.col(arrival_col))
+    per_arrival = df.groupBy(arrival_col).agg(F.max(event_col).alias("_mx")).withColumn("_bucket", minute)
     in_bucket = Window.partitionBy("_bucket").orderBy(arrival_col).rowsBetween(_UNBOUNDED, -1)
     per_arrival = per_arrival.withColumn("_in_prev", F.max("_mx").over(in_bucket))
     buckets = per_arrival.groupBy("_bucket").agg(F.max("_mx").alias("_bmx"))

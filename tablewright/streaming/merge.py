@@ -36,7 +36,7 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, target_dir: str,
         if made_here:
             _stage(spark, incoming, target_dir, partition_col, combine, stage_dir)
         staged = spark.read.parquet(stage_dir)
-        (staged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_spread(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(target_dir))
         if made_here:
             remove_path(spark, stage_dir)
@@ -44,6 +44,11 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, target_dir: str,
         incoming.unpersist()
 
 
+def _spread(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of a partition side by side, so that files are few; a large partition is written by several tasks."""
+    return df.hint("rebalance", F.col(partition_col))
+
+
 def _stage(spark: SparkSession, incoming: DataFrame, target_dir: str, partition_col: str,
            combine: Callable[[DataFrame, DataFrame], DataFrame], stage_dir: str) -> None:
     """Write the new content of the touched partitions to ``stage_dir``."""
@@ -53,7 +58,7 @@ def _stage(spark: SparkSession, incoming: DataFrame, target_dir: str, partition_
     else:
         existing = spark.createDataFrame([], incoming.schema)
     merged = combine(existing.select(*incoming.columns), incoming)
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(stage_dir)
+    _spread(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(stage_dir)
 
 
 def read_target(spark: SparkSession, target_dir: str, columns: list[str]) -> DataFrame:

@@ -41,6 +41,41 @@ def test_dedup_survives_restart_and_any_split(spark, scratch):
     assert got == sorted(set(rows))
 
 
+def test_hours_and_lateness_do_not_depend_on_the_time_zone(spark):
+    # Made-up requests in the hour that summer time skips in Berlin.
+    start = dt.datetime(2024, 3, 31, 1, 30)
+    rows = [(start + dt.timedelta(minutes=20 * k), "/p", "GET", 200, 1, "U", "ip", "ua",
+             start + dt.timedelta(minutes=20 * k, days=k == 2)) for k in range(8)]
+    found = {}
+    for zone in ("UTC", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            logs = spark.createDataFrame(rows, LOG_SCHEMA)
+            hours = jobs.hourly_endpoint_counts(logs)
+            assert hours.schema["hour_start"].dataType.simpleString() == "timestamp_ntz"
+            late = split_late_rows(logs, "timestamp", "received_at")[0]
+            found[zone] = sorted((r.hour_start, r.requests) for r in hours.collect()), sorted(r.timestamp for r in late.collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found["UTC"] == found["Europe/Berlin"]
+    assert found["UTC"][0] == [(dt.datetime(2024, 3, 31, h), n) for h, n in ((1, 2), (2, 3), (3, 3))]
+    assert found["UTC"][1] == [rows[2][0]]
+
+
+def test_one_large_day_is_written_by_several_tasks(spark, scratch):
+    import glob
+
+    rows = spark.range(400_000).selectExpr("id", "xxhash64(id) as v", "if(id < 1000, 1, 0) as day")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        merge_partitions(spark, rows, f"{scratch}/target", "day", jobs.distinct_rows, f"{scratch}/stage")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(glob.glob(f"{scratch}/target/day=0/*.parquet")) > 1
+    assert spark.read.parquet(f"{scratch}/target").count() == 400_000
+
+
 def test_minute_counts_emit_closed_minutes_once(spark, scratch):
     rows = _log_rows()
     late = T0 + dt.timedelta(days=10)
