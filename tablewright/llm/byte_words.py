@@ -19,14 +19,15 @@ from functools import lru_cache
 
 import numpy as np
 
-MOST_KEPT = 500_000
+MOST_KEPT = 1_000_000
 LONGEST_KEPT = 40
 LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 DIGITS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 SPACES = "\t-\r \x85\xa0"
 WORD = re.compile(rf" ?[{LETTERS}]+| ?[{DIGITS}]+|'(?:[stmd]|re|ve|ll)| ?[^{SPACES}{LETTERS}{DIGITS}]+"
                   rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+LAST_LATIN = "ɏ"
+BEYOND_LATIN = re.compile(f"[^\x00-{LAST_LATIN}]")
 PLAIN_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -43,10 +44,16 @@ class _Memo(dict):
     """Ids of words as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.split = tokenizer.model.tokenize
+        # The model reads each byte as a letter of its own; the tokenizer itself tells which.
+        self.letters = {}
+        for char in map(chr, range(ord(LAST_LATIN) + 1)):
+            shown = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(char))
+            self.letters.update(zip(char.encode(), shown))
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        shown = word.encode().decode("latin-1").translate(self.letters)
+        ids = b"".join(token.id.to_bytes(4, "little") for token in self.split(shown))
         if len(word) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()
@@ -68,8 +75,9 @@ class WordEncoder:
         parts = json.loads(tokenizer_json)
         cut = parts.get("pre_tokenizer") or {}
         self.by_word = (not parts.get("normalizer") and not parts["model"].get("dropout")
+                        and parts["model"].get("type") == "BPE"
                         and {k: cut.get(k, True) for k in PLAIN_WORDS} == PLAIN_WORDS)
-        self.memo = _Memo(self.tokenizer)
+        self.memo = _Memo(self.tokenizer) if self.by_word else {}
 
     def words(self, text: str) -> list[str] | None:
         """The words of a text, or None if only the tokenizer itself can tell them."""
