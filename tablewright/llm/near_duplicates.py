@@ -364,6 +364,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, percent:
     same text are one document; every row is returned.
     """
     spark = docs.sparkSession
+    ta.use_small_batches(spark)
     root = scratch_dir(spark, "shingle-sets")
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

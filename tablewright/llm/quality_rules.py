@@ -160,6 +160,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A row is judged by its own text, so rows that repeat an id are kept or
     dropped one by one.
     """
+    ta.use_small_batches(spark)
     model = spark.sparkContext.broadcast(train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
     @F.arrow_udf("boolean")

@@ -227,6 +227,7 @@ def _with_cuts(docs: DataFrame, length: int, batches: int, id_col: str, text_col
     Equal texts are searched once, and all but the first are cut whole.
     """
     spark = docs.sparkSession
+    ta.use_small_batches(spark)
     path = f"{scratch_dir(spark, 'equal-texts')}/first"
     body = F.col(text_col)
     key = [F.xxhash64(body).alias("_h"), F.xxhash64(F.lit(1), body).alias("_g"), F.octet_length(body).alias("_n")]
