@@ -2,6 +2,7 @@
 
 from tablewright.functions.dates import (
     date_from_parts,
+    local_micros,
     month_label,
     month_start,
     parse_date,
@@ -41,6 +42,7 @@ __all__ = [
     "concat_text",
     "convert_milligrams",
     "date_from_parts",
+    "local_micros",
     "duration_minutes",
     "extract_number",
     "flag_equals",

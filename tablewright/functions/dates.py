@@ -73,6 +73,15 @@ def truncate_local(col: Column | str, minutes: int = 60) -> Column:
     return F.timestamp_add("MINUTE", of_day - F.pmod(of_day, F.lit(minutes)), F.to_date(c).cast("timestamp_ntz"))
 
 
+def local_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a local time, from its date and time of day, whatever the time zone."""
+    c = _c(col)
+    return (F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000
+            + F.hour(c).cast("long") * 3_600_000_000
+            + F.minute(c).cast("long") * 60_000_000
+            + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long"))
+
+
 def month_label(col: Column | str) -> Column:
     """``yyyy-MM`` text for a date."""
     return F.date_format(_c(col), "yyyy-MM")

@@ -111,6 +111,42 @@ def raw_profile(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def products_bought_together(orders: DataFrame) -> DataFrame:
+    """Pairs of products that the same customers bought, with the lift over chance.
+
+    Each customer counts once per product, so a pair costs no more than the row
+    it adds to the result, and pairs are counted in every task before the shuffle.
+    """
+    bought = orders.where("customer_id IS NOT NULL").select("customer_id", "product").distinct()
+    n = bought.agg(F.count_distinct("customer_id")).first()[0]
+    bought = bought.where("product IS NOT NULL")
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("customers"))
+    a, b = (bought.select("customer_id", F.col("product").alias(f"product_{side}")) for side in "ab")
+    pairs = (a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).alias("customers_both")))
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"),
+                                         F.col("customers").alias(f"customers_{side}")), f"product_{side}")
+    both, one, other = (F.col(f"customers_{c}").cast("double") for c in ("both", "a", "b"))
+    return pairs.select("product_a", "product_b", "customers_a", "customers_b", "customers_both",
+                        (both * n / (one * other)).alias("lift"))
+
+
+def products_bought_together_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_bought_together(_orders(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product FROM ecommerce_orders WHERE customer_id IS NOT NULL AND product IS NOT NULL),
+c AS (SELECT product, count(*) AS customers FROM b GROUP BY product),
+p AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS customers_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product < y.product GROUP BY ALL)
+SELECT product_a, product_b, ca.customers AS customers_a, cb.customers AS customers_b, customers_both,
+       customers_both * (SELECT count(DISTINCT customer_id) FROM ecommerce_orders)::DOUBLE / (ca.customers * cb.customers) AS lift
+FROM p JOIN c ca ON ca.product = product_a JOIN c cb ON cb.product = product_b
+"""
+
+
 def run_etl(spark: SparkSession, orders_path: str, out_dir: str) -> dict[str, DataFrame]:
     """Entry point: profile, clean, write clean orders (CSV and Parquet) and three summaries.
 

@@ -7,8 +7,8 @@ employees (anti joins), employees with department and every salary record
 (three tables), employees without salary, each employee's direct manager
 (self join) and the mean salary per department name (aggregate over the join,
 keeping the NULL group). Further reports give each employee's current salary,
-headcount and payroll per department, the top of each management chain and
-each employee's salary changes over time.
+headcount and payroll per department, also month by month, the top of each
+management chain and each employee's salary changes over time.
 
 The departments table is a small fixed lookup and is broadcast once its row
 bound is checked; the other joins are left to Catalyst and AQE.
@@ -17,26 +17,27 @@ bound is checked; the other joins are left to Catalyst and AQE.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import month_start
 from tablewright.operators.aggregates import mean_rounded
 from tablewright.operators.hierarchy import subtree_totals
 from tablewright.operators.joins import chain_tops, childless, orphans, parent_lookup, small_side
 from tablewright.operators.windows import ordered_within_groups
-from tablewright.sources.files import read_parquet, write_outputs
+from tablewright.sources.files import read_csv, read_csv_table, read_parquet, write_outputs
 
 # Declared schemas of the three inputs.
 EMPLOYEES_SCHEMA = "employee_id BIGINT, employee_name STRING, department_id BIGINT, manager_id BIGINT, hire_date DATE"
 DEPARTMENTS_SCHEMA = "department_id BIGINT, department_name STRING"
 SALARIES_SCHEMA = "employee_id BIGINT, salary BIGINT, effective_date DATE"
+TABLES = {"employees": EMPLOYEES_SCHEMA, "departments": DEPARTMENTS_SCHEMA, "salaries": SALARIES_SCHEMA}
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read employees, departments and salaries with declared schemas and register them as views."""
     out = []
-    for name, schema in (("employees", EMPLOYEES_SCHEMA), ("departments", DEPARTMENTS_SCHEMA),
-                         ("salaries", SALARIES_SCHEMA)):
+    for name, schema in TABLES.items():
         df = read_parquet(spark, f"{tables_dir}/{name}.parquet", schema)
         df.createOrReplaceTempView(name)
         out.append(df)
@@ -160,29 +161,100 @@ def manager_rollup(employees: DataFrame, salaries: DataFrame) -> DataFrame:
         F.col("depth").alias("levels"), F.col("total").alias("payroll"))
 
 
-# Report name -> builder over (employees, departments, salaries) for the eight join outputs.
+def payroll_by_month(employees: DataFrame, departments: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Paid employees and payroll of every department at the end of every month, from the first to the last salary date.
+
+    Each employee's last salary of a month becomes a change against the one
+    before; changes are added up per department and month and then summed over
+    time, so no row per employee and month is ever made. Salaries without a
+    date never come into force.
+    """
+    dated = salaries.where(F.col("effective_date").isNotNull()).withColumn("month", month_start("effective_date"))
+    span = dated.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    if span.first is None:
+        return departments.select(F.lit(None).cast("date").alias("month"), "*", F.lit(0).cast("bigint").alias("paid"),
+                                  F.lit(0).cast("bigint").alias("payroll")).where("false")
+    last = dated.groupBy("employee_id", "month").agg(F.max(F.struct("effective_date", "salary"))["salary"].alias("salary"))
+    before = F.lag("salary").over(Window.partitionBy("employee_id").orderBy("month"))
+    changes = last.select(
+        "employee_id", "month", (F.coalesce("salary", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("payroll"),
+        (F.col("salary").isNotNull().cast("int") - before.isNotNull().cast("int")).alias("paid"))
+    per_month = (employees.where("department_id IS NOT NULL").select("employee_id", "department_id")
+                 .join(changes, "employee_id").groupBy("department_id", "month")
+                 .agg(F.sum("paid").alias("paid"), F.sum("payroll").alias("payroll")))
+    months = F.explode(F.sequence(F.lit(span.first), F.lit(span.last), F.expr("INTERVAL 1 MONTH")))
+    so_far = Window.partitionBy("department_id").orderBy("month")
+    totals = (departments.select("department_id").distinct().withColumn("month", months)
+              .join(per_month, ["department_id", "month"], "left")
+              .select("department_id", "month", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c)
+                                                  for c in ("paid", "payroll")]))
+    return (totals.withColumnRenamed("department_id", "_id")
+            .join(_departments(departments), F.col("_id").eqNullSafe(F.col("department_id")))
+            .select("month", "department_id", "department_name", "paid", "payroll"))
+
+
+# Output name -> builder over (employees, departments, salaries) for the eight join outputs.
 REPORTS = {
-    "employees_with_department": lambda e, d, s: employees_with_department(e, d),
-    "employees_all_departments": lambda e, d, s: employees_all_departments(e, d),
+    "inner_join_employees_departments": lambda e, d, s: employees_with_department(e, d),
+    "left_join_all_employees": lambda e, d, s: employees_all_departments(e, d),
     "employees_without_valid_department": lambda e, d, s: employees_without_valid_department(e, d),
     "departments_without_employees": lambda e, d, s: departments_without_employees(e, d),
-    "employee_department_salary": employee_department_salary,
+    "employees_departments_salaries": employee_department_salary,
     "employees_without_salary": lambda e, d, s: employees_without_salary(e, s),
-    "manager_lookup": lambda e, d, s: manager_lookup(e),
+    "employees_with_manager": lambda e, d, s: manager_lookup(e),
     "avg_salary_by_department": avg_salary_by_department,
 }
 
 
-def run_join_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Entry point: read the three tables once and write the eight join reports as CSV folders."""
-    tables = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in load_tables(spark, tables_dir)]
+def _write_reports(tables: tuple[DataFrame, DataFrame, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write the eight reports as CSV from tables that are read once; returns what is read back of each."""
+    tables = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in tables]
     try:
-        return write_outputs({name: build(*tables) for name, build in REPORTS.items()}, out_dir)
+        reports = {name: build(*tables) for name, build in REPORTS.items()}
+        written = write_outputs(reports, out_dir)
+        return {name: read_csv(df.sparkSession, written[name], df.schema) for name, df in reports.items()}
     finally:
         for t in tables:
             t.unpersist()
 
 
+def run_join_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Entry point: read the three tables once and write the eight join reports as CSV folders."""
+    return {name: f"{out_dir.rstrip('/')}/{name}" for name in _write_reports(load_tables(spark, tables_dir), out_dir)}
+
+
+def run_reports_from_exports(spark: SparkSession, exports_dir: str, out_dir: str) -> DataFrame:
+    """Entry point: load ``employees.csv``, ``departments.csv`` and ``salaries.csv`` as tables and write all reports.
+
+    Returns output and rows, counted in the written copies. A report without
+    rows is written too; a second run replaces the reports of the first.
+    """
+    tables = tuple(read_csv_table(spark, f"{exports_dir.rstrip('/')}/{name}.csv", name, schema)
+                   for name, schema in TABLES.items())
+    rows = [(name, written.count()) for name, written in _write_reports(tables, out_dir).items()]
+    return spark.createDataFrame(rows, "output STRING, rows BIGINT")
+
+
+def payroll_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payroll_by_month(*load_tables(spark, tables_dir))
+
+
+PAYROLL_BY_MONTH_SQL = """
+WITH months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(effective_date)), max(effective_date), INTERVAL 1 MONTH))::DATE AS month
+    FROM salaries
+), in_force AS (
+    SELECT month, employee_id, salary FROM months JOIN salaries ON effective_date < month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY month, employee_id ORDER BY effective_date DESC, salary DESC NULLS LAST) = 1
+), paid AS (
+    SELECT month, department_id, count(salary) AS paid, sum(salary) AS payroll
+    FROM in_force JOIN employees USING (employee_id) GROUP BY ALL
+)
+SELECT m.month, d.department_id, d.department_name, coalesce(p.paid, 0)::BIGINT AS paid, coalesce(p.payroll, 0)::BIGINT AS payroll
+FROM departments d CROSS JOIN months m LEFT JOIN paid p ON p.month = m.month AND p.department_id = d.department_id
+"""
+
+
 def manager_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     e, _, s = load_tables(spark, tables_dir)
     return manager_rollup(e, s)

@@ -24,6 +24,7 @@ from tablewright.functions.dates import month_start
 from tablewright.operators.joins import small_side
 from tablewright.operators.windows import ordered_within_groups, rank_by_value, with_group_mean
 from tablewright.plans.reports import run_reports
+from tablewright.plans.workspace import scratch_dir
 from tablewright.sources.files import read_parquet
 
 # Declared schema of the shop orders table.
@@ -118,6 +119,52 @@ def customer_monthly(orders: DataFrame) -> DataFrame:
             .withColumn("change", F.col("total_sales") - F.col("previous_total")))
 
 
+# Scores of a customer run from 1 (worst) to this.
+SCORES = 5
+
+
+def customer_segments(orders: DataFrame) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they buy, with the scores joined to a segment.
+
+    A score is 1 plus five times the share of customers who do strictly worse,
+    cut to a whole number, so equal customers always get equal scores. The one
+    row per customer is written once, as each score ranks all customers anew.
+    """
+    spark = orders.sparkSession
+    latest = orders.agg(F.max("order_date")).first()[0]
+    path = f"{scratch_dir(spark, 'customer-activity')}/customers"
+    orders.groupBy("customer_id").agg(
+        F.date_diff(F.lit(latest).cast("date"), F.max("order_date")).alias("recency_days"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales")).write.parquet(path)
+    scored = spark.read.parquet(path)
+    n = scored.count()
+    for score, value, worst_is_high in (("recency_score", "recency_days", True), ("orders_score", "orders", False),
+                                        ("sales_score", "total_sales", False)):
+        ranked = rank_by_value(scored, value, descending=worst_is_high, out="_worse")
+        scored = ranked.withColumn(score, (F.expr(f"({SCORES} * (_worse - 1L)) div {max(n, 1)}L") + 1).cast("int")).drop("_worse")
+    return scored.withColumn("segment", F.concat("recency_score", "orders_score", "sales_score"))
+
+
+def customer_segments_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_segments(_orders(spark, tables_dir))
+
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (
+    SELECT customer_id, ((SELECT max(order_date) FROM shop_orders) - max(order_date))::INT AS recency_days,
+           count(*)::BIGINT AS orders, coalesce(sum(sales), 0)::BIGINT AS total_sales
+    FROM shop_orders GROUP BY customer_id
+), s AS (
+    SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+           (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS orders_score,
+           (1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER ())::INT AS sales_score
+    FROM c
+)
+SELECT *, concat(recency_score, orders_score, sales_score) AS segment FROM s
+"""
+
+
 # Report name -> builder for the eight window outputs.
 REPORTS = {
     "purchase_number": purchase_number,

@@ -59,6 +59,14 @@ def load_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
+def clean_readings(health: DataFrame) -> DataFrame:
+    """Daily readings with dates, NaN as NULL and the hours of sleep as a number."""
+    return health.select(
+        "user_id", parse_date("date").alias("date"),
+        *[nan_to_null(c).alias(c) for c in READINGS],
+        extract_number("sleep_hours").alias("sleep_hours"))
+
+
 def merge_daily(health: DataFrame, usage: DataFrame, experiments: DataFrame, profiles: DataFrame) -> DataFrame:
     """The merged daily table (see the module description); rows form a multiset."""
     doses = (usage.withColumn("date", parse_date("date"))
@@ -66,10 +74,7 @@ def merge_daily(health: DataFrame, usage: DataFrame, experiments: DataFrame, pro
                    "experiment_id", "left")
              .select("user_id", "date", "experiment_name", "supplement_name",
                      convert_milligrams("dosage", "dosage_unit").alias("dosage_grams"), "is_placebo"))
-    readings = health.select(
-        "user_id", parse_date("date").alias("date"),
-        *[nan_to_null(c).alias(c) for c in READINGS],
-        extract_number("sleep_hours").alias("sleep_hours"))
+    readings = clean_readings(health)
     people = profiles.select("user_id", "email", nan_to_null("age").alias("age"))
     merged = readings.join(doses, ["user_id", "date"], "left").join(people, "user_id", "left")
     return merged.select(
@@ -102,6 +107,66 @@ def experiment_outcomes(merged: DataFrame) -> DataFrame:
     )
 
 
+# Readings compared between days with and without a dose, and the names of their changes.
+CHANGES = {"sleep_hours": "sleep_change", "average_heart_rate": "heart_rate_change", "average_glucose": "glucose_change"}
+
+
+def dose_effect(health: DataFrame, usage: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Mean change of each reading on dose days against the same people's days without any supplement.
+
+    One row per experiment and placebo flag; every person weighs the same. Sums
+    and counts per person and day are all that is joined and shuffled.
+    """
+    daily = clean_readings(health).groupBy("user_id", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.struct(F.sum(c).alias("total"), F.count(c).alias("n")).alias(c) for c in CHANGES])
+    doses = usage.withColumn("date", parse_date("date")).select("experiment_id", "is_placebo", "user_id", "date").distinct()
+
+    def means(suffix: str) -> list:
+        return [F.count("readings").alias(f"days_{suffix}"),
+                *[F.try_divide(F.sum(f"{c}.total"), F.sum(f"{c}.n")).alias(f"{c}_{suffix}") for c in CHANGES]]
+
+    free = daily.join(doses.select("user_id", "date"), ["user_id", "date"], "left_anti").groupBy("user_id").agg(*means("free"))
+    names = experiments.groupBy("experiment_id").agg(F.min("name").alias("experiment_name"))
+    people = (doses.join(small_side(names), "experiment_id").join(daily, ["user_id", "date"], "left")
+              .groupBy("experiment_id", "is_placebo", "experiment_name", "user_id").agg(*means("dose"))
+              .join(free, "user_id", "left"))
+    return people.groupBy("experiment_id", "is_placebo", "experiment_name").agg(
+        F.count_if((F.col("days_dose") > 0) & (F.col("days_free") > 0)).alias("users"),
+        *[F.avg(F.col(f"{c}_dose") - F.col(f"{c}_free")).alias(change) for c, change in CHANGES.items()])
+
+
+def dose_effect_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return dose_effect(t["user_health"], t["supplement_usage"], t["experiments"])
+
+
+DOSE_EFFECT_SQL = r"""
+WITH r AS (
+    SELECT user_id, date, CASE WHEN NOT isnan(average_heart_rate) THEN average_heart_rate END AS heart,
+           CASE WHEN NOT isnan(average_glucose) THEN average_glucose END AS glucose,
+           nullif(regexp_extract(sleep_hours, '\d+(\.\d+)?'), '')::DOUBLE AS sleep
+    FROM user_health
+), f AS (
+    SELECT user_id, avg(sleep) AS sleep, avg(heart) AS heart, avg(glucose) AS glucose FROM r
+    WHERE NOT EXISTS (SELECT 1 FROM supplement_usage u WHERE u.user_id = r.user_id AND u.date = r.date) GROUP BY user_id
+), g AS (SELECT DISTINCT experiment_id, is_placebo, user_id, date FROM supplement_usage),
+d AS (
+    SELECT experiment_id, is_placebo, user_id, avg(sleep) AS sleep, avg(heart) AS heart, avg(glucose) AS glucose
+    FROM g JOIN r USING (user_id, date) GROUP BY ALL
+), p AS (
+    SELECT experiment_id, is_placebo, count(*) AS users, avg(d.sleep - f.sleep) AS sleep, avg(d.heart - f.heart) AS heart,
+           avg(d.glucose - f.glucose) AS glucose
+    FROM d JOIN f USING (user_id) GROUP BY ALL
+)
+SELECT a.experiment_id, a.is_placebo, e.name AS experiment_name, coalesce(users, 0)::BIGINT AS users,
+       sleep AS sleep_change, heart AS heart_rate_change, glucose AS glucose_change
+FROM (SELECT DISTINCT experiment_id, is_placebo FROM supplement_usage) a
+JOIN (SELECT DISTINCT experiment_id, name FROM experiments) e USING (experiment_id)
+LEFT JOIN p ON p.experiment_id = a.experiment_id AND p.is_placebo IS NOT DISTINCT FROM a.is_placebo
+"""
+
+
 def daily_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir)
 

@@ -16,6 +16,7 @@ CASES = [
     (ecommerce.quantity_by_product_query, ecommerce.QUANTITY_BY_PRODUCT_SQL),
     (ecommerce.sales_by_month_query, ecommerce.SALES_BY_MONTH_SQL),
     (ecommerce.profile_columns_query, ecommerce.PROFILE_COLUMNS_SQL),
+    (ecommerce.products_bought_together_query, ecommerce.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (ecommerce.problem_orders_query, ecommerce.PROBLEM_ORDERS_SQL),
 ]
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tablewright.jobs import hr
+from tablewright.sources.files import write_csv
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (hr.reporting_chain_query, hr.REPORTING_CHAIN_SQL),
     (hr.salary_changes_query, hr.SALARY_CHANGES_SQL),
     (hr.manager_rollup_query, hr.MANAGER_ROLLUP_SQL),
+    (hr.payroll_by_month_query, hr.PAYROLL_BY_MONTH_SQL),
 ]
 
 
@@ -62,3 +64,28 @@ def test_run_join_reports_writes_eight_outputs(spark, sf0001, scratch):
     written = hr.run_join_reports(spark, sf0001, scratch)
     assert sorted(written) == sorted(hr.REPORTS)
     assert all(os.path.isdir(p) for p in written.values())
+
+
+def test_payroll_of_the_last_month_is_the_present_payroll(spark, sf001):
+    tables = hr.load_tables(spark, sf001)
+    months = hr.payroll_by_month(*tables)
+    last = months.agg({"month": "max"}).first()[0]
+    got = months.where(months.month == last).select("department_id", "paid", "payroll").collect()
+    assert sorted(got) == sorted(hr.department_payroll(*tables).select("department_id", "paid", "payroll").collect())
+
+
+def test_no_salaries_give_no_months(spark, sf0001):
+    e, d, s = hr.load_tables(spark, sf0001)
+    assert hr.payroll_by_month(e, d, s.where("false")).isEmpty()
+
+
+def test_reports_from_exports_list_empty_reports_and_can_run_again(spark, scratch):
+    rows = {"employees": [(1, 'Ann "A", B', 1, None, None)], "departments": [(1, "Sales")],  # made-up staff
+            "salaries": [(1, 10, None)]}
+    for name, schema in hr.TABLES.items():
+        write_csv(spark.createDataFrame(rows[name], schema), f"{scratch}/in/{name}.csv")
+    for _ in range(2):
+        listed = {r.output: r.rows for r in hr.run_reports_from_exports(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+        assert len(listed) == 8 and listed["employees_without_salary"] == 0
+        assert listed["inner_join_employees_departments"] == listed["employees_with_manager"] == 1
+    assert spark.table("employees").first().employee_name == 'Ann "A", B'

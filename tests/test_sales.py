@@ -19,6 +19,7 @@ CASES = [
     (sales.vs_category_avg_query, sales.VS_CATEGORY_AVG_SQL),
     (sales.monthly_change_query, sales.MONTHLY_CHANGE_SQL),
     (sales.customer_monthly_query, sales.CUSTOMER_MONTHLY_SQL),
+    (sales.customer_segments_query, sales.CUSTOMER_SEGMENTS_SQL),
 ]
 
 

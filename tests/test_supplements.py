@@ -12,6 +12,7 @@ CASES = [
     (supplements.daily_merge_query, supplements.DAILY_MERGE_SQL),
     (supplements.required_check_query, supplements.REQUIRED_CHECK_SQL),
     (supplements.experiment_outcomes_query, supplements.EXPERIMENT_OUTCOMES_SQL),
+    (supplements.dose_effect_query, supplements.DOSE_EFFECT_SQL),
     (supplements.null_counts_query, supplements.NULL_COUNTS_SQL),
     (supplements.describe_readings_query, supplements.DESCRIBE_READINGS_SQL),
     (supplements.histogram_readings_query, supplements.HISTOGRAM_READINGS_SQL),
