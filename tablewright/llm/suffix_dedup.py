@@ -7,21 +7,26 @@ one whose next ``GRAM`` bytes have the smallest hash. Equal passages of
 ``LENGTH`` bytes hold the same anchors, so anchors see every repeat with a few
 percent of the suffixes.
 
-Documents come in batches by id. A batch's suffixes are sorted by what they
-start with and scanned against every level of the index, then form a level of
-their own; before the next batch, levels of equal size are merged, so n batches
-leave about log n levels and each suffix is rewritten as often. Where suffixes
-start alike, the ``LENGTH``-byte strings around them are compared by hash and
-the earliest start of each is found, which settles every byte exactly.
+Documents come in batches by id. The suffixes of a batch become a level of the
+index: a table cut into buckets and sorted by the hash of the ``GRAM`` bytes
+they start with, an order that brings equal beginnings together and fills all
+buckets alike. A new level is merge-scanned against each level before it;
+levels lie in the same buckets, so none is shuffled again for that. Before the
+next batch, levels of equal size are merged, so n batches leave about log n
+levels and each suffix is rewritten as often. Where suffixes start alike, the
+``LENGTH``-byte strings around them are compared by hash and the earliest start
+of each is found, which settles every byte exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +36,8 @@ from tablewright.plans.workspace import scratch_dir
 
 LENGTH = 100
 GRAM = 32
-BATCHES = 2
+BATCHES = 4
+MOST_SEEN = 1_000_000
 MOST_BROADCAST_ROWS = 2_000_000
 
 
@@ -75,49 +81,68 @@ def anchors(texts: ta.Texts, length: int = LENGTH, gram: int = GRAM
 
 
 class SuffixIndex:
-    """Levels of indexed suffixes (key, id), each a table sorted by key, with sizes counted in batches."""
+    """Levels of suffixes (key, id, twice), each a bucketed table sorted by key, with sizes counted in batches."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.root = spark, scratch_dir(spark, "suffix-index")
+        self.spark, self.root, self.name = spark, scratch_dir(spark, "suffix-index"), f"suffixes_{uuid4().hex[:12]}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, DataFrame]] = []
-        self.written = 0
+        self.tables: list[str] = []
 
     def _store(self, suffixes: DataFrame) -> DataFrame:
-        self.written += 1
-        path = f"{self.root}/table-{self.written}"
-        suffixes.write.parquet(path)
-        return self.spark.read.parquet(path)
+        name = f"{self.name}_{len(self.tables)}"
+        (suffixes.repartition(self.buckets, "key").write.format("parquet").option("path", f"{self.root}/{name}")
+         .bucketBy(self.buckets, "key").sortBy("key").saveAsTable(name))
+        self.tables.append(name)
+        return self.spark.table(name)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch; returns the suffixes (key, id) of the index that start like one of the batch, or the reverse."""
+        """Index a batch; returns the suffixes (key, id) that start like one of the batch, the batch's own included."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (n, a), (m, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((n + m, self._store(a.unionByName(b).repartition("key").sortWithinPartitions("key"))))
+            self.levels.append((n + m, self._store(a.unionByName(b))))
         batch = self._store(suffixes)
-        everything = batch.withColumn("new", F.lit(1))
+        within = batch.groupBy("key").agg(F.count("*").alias("held"), F.max("twice").alias("twice"))
+        found = batch.join(within.where("held > 1 OR twice").select("key"), "key", "left_semi")
         for _, level in self.levels:
-            everything = everything.unionByName(level.withColumn("new", F.lit(0)))
-        counts = everything.groupBy("key").agg(F.count("*").alias("held"), F.max("new").alias("new"))
-        repeated = counts.where("held > 1 and new = 1").select("key")
-        found = self._store(everything.select("key", "id").join(repeated, "key", "left_semi"))
+            found = (found.unionByName(level.join(batch.select("key"), "key", "left_semi"))
+                     .unionByName(batch.join(level.select("key"), "key", "left_semi")))
         self.levels.append((1, batch))
-        return found
+        return found.select("key", "id")
+
+    def close(self) -> None:
+        """Take the levels out of the session's catalog."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _suffixes(length: int, gram: int):
+    """Every document's anchors once, and whether the document holds them more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, _, part in ta.slices(ta.from_arrow(batch.column(1))):
                 at, keys, _, _ = anchors(part, length, gram)
                 owner = np.searchsorted(part.offsets, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(owner + i))],
-                                                 names=["key", "id"])
+                order = np.lexsort((keys, owner))
+                keys, owner = keys[order], owner[order]
+                new = np.ones(len(keys), bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+                start = np.flatnonzero(new)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[start].view(np.int64)), batch.column(0).take(pa.array(owner[start] + i)),
+                     pa.array(np.diff(start, append=len(keys)) > 1)], names=["key", "id", "twice"])
     return run
 
 
 def _surroundings(length: int, gram: int):
-    """For each repeated anchor, the bytes of all strings of ``length`` that it stands for."""
+    """For each repeated anchor, the bytes of all strings of ``length`` that it stands for.
+
+    The bytes are NULL where the same ones stand earlier in what the task has
+    read: those strings are repeats for certain, and the earlier copy speaks for
+    them. A passage that is everywhere is thus compared about once per task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest: dict[int, tuple] = {}
         for batch in batches:
             lists = batch.column(2)
             for i, j, part in ta.slices(ta.from_arrow(batch.column(1))):
@@ -129,12 +154,23 @@ def _surroundings(length: int, gram: int):
                     mine = slice(bounds[k], bounds[k + 1])
                     wanted[mine] = np.isin(keys[mine], lists[i + k].values.to_numpy().view(np.uint64))
                 low, high = low[wanted], last[wanted] + length
+                ids = batch.column(0).take(pa.array(owner[wanted] + i))
+                starts = low - part.offsets[owner[wanted]]
+                codes = ta.mix(ta.hash_spans(part, low, high) ^ ta.mix(keys[wanted]))
                 raw = part.data.tobytes()
+                strings = []
+                for code, place, a, b in zip(codes.tolist(), zip(ids.to_pylist(), starts.tolist()), low, high):
+                    known = earliest.get(code)
+                    if known is not None and known < place:
+                        strings.append(None)
+                        continue
+                    earliest[code] = place
+                    strings.append(raw[a:b])
+                if len(earliest) > MOST_SEEN:
+                    earliest.clear()  # later copies are compared once more, with the same result
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[wanted].view(np.int64)), batch.column(0).take(pa.array(owner[wanted] + i)),
-                     pa.array(low - part.offsets[owner[wanted]]),
-                     pa.array([raw[a:b] for a, b in zip(low, high)], pa.binary())],
-                    names=["key", "id", "low", "bytes"])
+                    [pa.array(keys[wanted].view(np.int64)), ids, pa.array(starts), pa.array(high - low),
+                     pa.array(strings, pa.binary())], names=["key", "id", "low", "size", "bytes"])
     return run
 
 
@@ -143,8 +179,12 @@ def _repeats(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, seen = None, np.zeros(0, np.uint64)
         for batch in batches:
+            known = batch.filter(batch.column(4).is_null())
+            yield pa.RecordBatch.from_arrays(
+                [known.column(1), known.column(2), pc.add(known.column(2), known.column(3))], names=["id", "begin", "end"])
+            batch = batch.filter(batch.column(4).is_valid())
             keys = batch.column(0).to_numpy()
-            texts = ta.from_arrow(batch.column(3).cast(pa.large_binary()).view(pa.large_string()))
+            texts = ta.from_arrow(batch.column(4).cast(pa.large_binary()).view(pa.large_string()))
             starts_per = texts.sizes - length + 1
             row = np.repeat(np.arange(len(keys)), starts_per)
             step = np.arange(len(row)) - np.repeat(np.cumsum(starts_per) - starts_per, starts_per)
@@ -188,16 +228,18 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, b
         inside = F.lit(True) if low is None else F.col("id") > low
         inside = inside if high is None else inside & (F.col("id") <= high)
         part = index.add(docs.where(inside).select("id", "text").mapInArrow(_suffixes(length, gram),
-                                                                            f"key bigint, id {kind}"))
+                                                                            f"key bigint, id {kind}, twice boolean"))
         found = part if found is None else found.unionByName(part)
     wanted = found.groupBy("id").agg(F.collect_set("key").alias("keys"))
     root = scratch_dir(spark, "repeated-passages")
     wanted.write.parquet(f"{root}/wanted")
+    index.close()
     wanted = spark.read.parquet(f"{root}/wanted")
     around = (docs.join(small_side(wanted.select("id"), MOST_BROADCAST_ROWS), "id", "left_semi").join(wanted, "id")
               .select("id", "text", "keys").mapInArrow(
-                  _surroundings(length, gram), f"key bigint, id {kind}, low bigint, bytes binary"))
-    runs = (around.repartition("key").sortWithinPartitions("key", "id", "low")
+                  _surroundings(length, gram), f"key bigint, id {kind}, low bigint, size bigint, bytes binary"))
+    task = F.when(F.col("bytes").isNull(), F.xxhash64("id", "low")).otherwise(F.col("key"))
+    runs = (around.repartition(task).sortWithinPartitions("key", "id", "low")
             .mapInArrow(_repeats(length), f"id {kind}, begin bigint, end bigint"))
     runs.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("cuts")).write.parquet(
         f"{root}/cuts")

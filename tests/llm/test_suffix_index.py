@@ -1,0 +1,53 @@
+"""The suffix index: levels that merge, scans without a shuffle, passages that are everywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tablewright.llm.suffix_dedup import SuffixIndex, remove_repeats
+
+
+def _suffixes(spark, rows):
+    return spark.createDataFrame(rows, "key BIGINT, id BIGINT, twice BOOLEAN")
+
+
+def test_levels_merge_and_find_what_starts_alike(spark):
+    index = SuffixIndex(spark)
+    batches = [[(1, 10, False), (2, 10, False), (9, 10, True)], [(1, 20, False), (3, 20, False)],
+               [(3, 30, False), (4, 30, False), (4, 31, False)], [(2, 40, False), (5, 40, False)], [(5, 50, False)]]
+    found = [set(map(tuple, index.add(_suffixes(spark, rows)).collect())) for rows in batches]
+    assert found == [{(9, 10)}, {(1, 10), (1, 20)}, {(3, 20), (3, 30), (4, 30), (4, 31)}, {(2, 10), (2, 40)}, {(5, 40), (5, 50)}]
+    assert [size for size, _ in index.levels] == [4, 1] or [size for size, _ in index.levels] == [2, 2, 1]
+    index.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith(index.name)]
+
+
+def test_levels_are_scanned_without_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    index = SuffixIndex(spark)
+    try:
+        for start in (0, 50):
+            found = index.add(spark.range(start, start + 100).select(F.col("id").alias("key"), "id", F.lit(False).alias("twice")))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert found.count() == 100
+    finally:
+        index.close()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_passage_in_every_document_stays_in_the_first_only(spark):
+    passage = "the same notice stands at the end of every page of this made-up site, whatever else the page is about. " * 3
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit(passage))
+                                   .alias("text")).repartition(5)
+    seen, want = set(), {}
+    for row in sorted(docs.collect()):
+        gone = set()
+        for p in range(len(row.text) - 99):
+            if row.text[p:p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(row.text[p:p + 100])
+        want[row.doc_id] = len(gone)
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == want
+    assert all(n >= len(passage) for i, n in want.items() if i)
