@@ -7,18 +7,22 @@ by averaging one weight per n-gram, so scoring needs no matrix.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import text_arrays as ta
+from tablewright.operators.joins import small_side
 
 BUCKETS = 2048
 WIDTH = 2 * BUCKETS
+BLOCK_ROWS = 2_000
+MOST_BROADCAST_LABELS = 1_000_000
+WEIGHT_UNIT = 1 << 24
 
 
 def features(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +40,7 @@ def features(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def matrix(texts: ta.Texts) -> np.ndarray:
-    """Feature frequencies, one row per text (for the bounded training sample)."""
+    """Feature frequencies, one row per text (for the documents of a training block)."""
     out = [np.zeros((0, WIDTH), np.float32)]
     for _, _, part in ta.slices(texts):
         index, owner, weight = features(part)
@@ -57,40 +61,55 @@ def linear_scores(texts: ta.Texts, weights: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, rows_per_label: int, describe: Callable[[ta.Texts], np.ndarray],
-                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
-                  ) -> tuple[np.ndarray, np.ndarray]:
-    """Feature matrix and 0/1 labels of a bounded sample: the rows of each label whose hashed ids come first.
+def known_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+    """``_id`` and ``_label`` of everything labelled 0 or 1; an id with both labels has label 1."""
+    return (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id"))
+            .agg(F.max(label_col).cast("int").alias("_label")))
 
-    Rows with another label or none are left out, as are texts that are NULL.
-    A repeated id counts once.
+
+def labelled_texts(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``_id``, ``_text`` and ``_label`` of every document in ``known``; texts that are NULL are left out."""
+    return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
+            .join(small_side(known, MOST_BROADCAST_LABELS), "_id"))
+
+
+def fit_in_blocks(rows: DataFrame, describe: Callable[[ta.Texts], np.ndarray],
+                  fit: Callable[[np.ndarray, np.ndarray], np.ndarray | None], block_rows: int = BLOCK_ROWS
+                  ) -> np.ndarray | None:
+    """Mean of the weights found by ``fit(features, labels)`` on blocks that together hold all ``rows``.
+
+    ``rows`` are those of :func:`labelled_texts`. Blocks have about ``block_rows``
+    documents, so memory does not grow with their number. Documents of a rare
+    label join several blocks, for every block to have both labels. A repeated
+    id counts once. None if no block can be fitted.
     """
-    picked = None
-    for label in (0, 1):
-        some = (labels.where(F.col(label_col) == label).select(F.col(id_col).alias("_id"), F.lit(label).alias("_label"))
-                .join(docs.select(F.col(id_col).alias("_id")), "_id", "left_semi")
-                .groupBy("_id").agg(F.max("_label").alias("_label"))
-                .orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label))
-        picked = some if picked is None else picked.unionByName(some)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j, part in ta.slices(ta.from_arrow(batch.column(2))):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i),
-                     pa.array([r.tobytes() for r in describe(part).astype(np.float32)], pa.binary())],
-                    names=["id", "label", "row"])
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
-            .join(F.broadcast(picked), "_id").select("_id", "_label", "_text")
-            .mapInArrow(run, f"id {id_type}, label int, row binary").toArrow())
-    found = pd.DataFrame({"id": rows["id"].to_pylist(), "label": rows["label"].to_pylist()})
-    order = found.sort_values("id", kind="stable").drop_duplicates("id").index
-    if not len(order):
-        return np.zeros((0, 0), np.float32), np.zeros(0)
-    data = np.stack([np.frombuffer(rows["row"][int(k)].as_buffer(), np.float32) for k in order])
-    return data, found["label"].to_numpy(float)[order]
+    counts = {r["_label"]: r["n"] for r in rows.groupBy("_label").agg(F.count("*").alias("n")).collect()}
+    if len(counts) < 2:
+        return None
+    blocks = math.ceil(sum(counts.values()) / block_rows)
+    copies = {label: min(blocks, math.ceil(blocks * block_rows / 10 / n)) for label, n in counts.items()}
+    turn = F.explode(F.when(F.col("_label") == 1, F.sequence(F.lit(0), F.lit(copies[1] - 1)))
+                     .otherwise(F.sequence(F.lit(0), F.lit(copies[0] - 1))))
+    placed = (rows.select("_id", "_text", "_label", turn.alias("_turn"))
+              .withColumn("_block", (F.pmod(F.xxhash64("_id"), F.lit(blocks)) + F.col("_turn")) % blocks))
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("_id", "ascending"), ("_text", "ascending")])
+        ids = block["_id"].to_pandas()
+        block = block.filter(pa.array(~ids.duplicated().to_numpy()))
+        x = describe(ta.from_arrow(block["_text"].combine_chunks())).astype(np.float32, copy=False)
+        weights = fit(x, block["_label"].to_numpy().astype(float))
+        found = [] if weights is None else [np.rint(weights * WEIGHT_UNIT).astype(np.int64)]
+        return pa.table({"weights": pa.array(found, pa.list_(pa.int64()))})
+
+    # Whole numbers add up to the same sum in any order.
+    found = (placed.repartition(blocks, "_block").groupBy("_block").applyInArrow(run, "weights array<bigint>")
+             .select(F.posexplode("weights").alias("place", "weight"))
+             .groupBy("place").agg(F.sum("weight").alias("total"), F.count("*").alias("n")).toPandas())
+    if found.empty:
+        return None
+    found = found.sort_values("place")
+    return found["total"].to_numpy(float) / found["n"].to_numpy() / WEIGHT_UNIT
 
 
 def minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int = 300, rate: float = 0.05

@@ -3,9 +3,11 @@
 Every pair of a good and a bad labelled document is a preference. The chance
 that one document beats another is the logistic function of the difference of
 their scores, and a score is linear in the document's features, so the model is
-fitted by logistic loss on feature differences. Scores are shifted so that the
-cut between good and bad, the score quantile at the share of bad documents
-among the labelled ones, falls on ``CUT``.
+fitted by logistic loss on feature differences. All labelled documents take
+part: they are fitted in blocks side by side, over all pairs of a block, and the
+blocks' weights are averaged. Scores are shifted so that the cut between good
+and bad, the score quantile at the share of bad documents among the labelled
+ones, falls on ``CUT``.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ from tablewright.llm import text_arrays as ta
 from tablewright.llm.quality_rules import measure
 
 CUT = 0.3
-ROWS_PER_LABEL = 1_500
-PAIRS = 40_000
 SHAPE = 9
+STEPS = 1_000  # per unit of the raw score, when scores are counted
 
 
 def shape(texts: ta.Texts) -> np.ndarray:
@@ -70,36 +71,52 @@ class RankingModel:
         return hf.sigmoid(self.slope * self.raw(texts) + self.offset)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "quality") -> RankingModel:
-    """Fit on ``PAIRS`` preferences between up to ``rows_per_label`` documents of each label.
-
-    Without documents of both labels every score is one half.
-    """
-    x, y = hf.training_rows(docs, labels, rows_per_label, describe, id_col, text_col, label_col)
-    if len(set(y)) < 2:
-        return RankingModel(np.zeros(hf.WIDTH + SHAPE))
-    balance = labels.groupBy().agg(F.avg(F.col(label_col).cast("double"))).first()[0]
+def fit_pairs(x: np.ndarray, y: np.ndarray) -> np.ndarray | None:
+    """Weights under which good documents beat bad ones, over all pairs of a good and a bad row of ``x``."""
+    better, worse = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
+    if not len(better) or not len(worse):
+        return None
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)
     scale[hf.WIDTH:] = 1 / (x[:, hf.WIDTH:].std(axis=0) + 1e-2)
     xs = x * scale.astype(np.float32)
-    pick = np.random.default_rng(7)
-    better = pick.choice(np.flatnonzero(y == 1), PAIRS)
-    worse = pick.choice(np.flatnonzero(y == 0), PAIRS)
 
     def slope_of_loss(w: np.ndarray) -> np.ndarray:
         s = xs @ w.astype(np.float32)
-        wrong = hf.sigmoid(s[worse] - s[better]) / PAIRS
-        per_row = np.bincount(worse, wrong, len(y)) - np.bincount(better, wrong, len(y))
-        return per_row.astype(np.float32) @ xs + 1e-5 * w
-
-    weights = hf.minimise(slope_of_loss, x.shape[1]) * scale
-    raw = x @ weights
-    share = np.where(y == 1, balance / y.sum(), (1 - balance) / (1 - y).sum())
-    order = np.argsort(raw)
-    cut = int(np.searchsorted(np.cumsum(share[order]), 1 - balance))
-    at = raw[order[max(0, cut - 1):cut + 1]].mean()
-    slope = 4 / (raw.std() + 1e-9)
+        wrong = hf.sigmoid(s[worse][:, None] - s[better])
+        per_row = np.empty(len(y), np.float32)
+        per_row[worse], per_row[better] = wrong.sum(axis=1), -wrong.sum(axis=0)
+        return (per_row / np.float32(wrong.size)) @ xs + 1e-5 * w
+
+    return hf.minimise(slope_of_loss, x.shape[1]) * scale
+
+
+def train(docs: DataFrame, labels: DataFrame, block_rows: int = hf.BLOCK_ROWS, id_col: str = "doc_id",
+          text_col: str = "text", label_col: str = "quality") -> RankingModel:
+    """Fit on all labelled documents, in blocks of about ``block_rows``; the cut is counted over all of them.
+
+    Without documents of both labels every score is one half.
+    """
+    known = hf.known_labels(labels, id_col, label_col)
+    weights = hf.fit_in_blocks(hf.labelled_texts(docs, known, id_col, text_col), describe, fit_pairs, block_rows)
+    if weights is None:
+        return RankingModel(np.zeros(hf.WIDTH + SHAPE))
+    shared = docs.sparkSession.sparkContext.broadcast(RankingModel(weights))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = np.concatenate([np.zeros(0), *(shared.value.raw(part)
+                                                 for _, _, part in ta.slices(ta.from_arrow(batch.column(1))))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.rint(raw * STEPS).astype(np.int64))],
+                                             names=["_id", "step"])
+
+    # Scores meet their labels after scoring, so that no text is shuffled for it.
+    id_type = docs.schema[id_col].dataType.simpleString()
+    scored = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).mapInArrow(run, f"_id {id_type}, step bigint")
+    steps = (scored.join(known, "_id").groupBy("step")
+             .agg(F.count("*").alias("n"), F.count_if(F.col("_label") == 0).alias("bad")).toPandas().sort_values("step"))
+    raw, n, bad = steps["step"].to_numpy() / STEPS, steps["n"].to_numpy(), int(steps["bad"].sum())
+    at = raw[np.searchsorted(np.cumsum(n), [bad, bad + 1])].mean()
+    slope = 4 / (np.sqrt(np.average((raw - np.average(raw, weights=n)) ** 2, weights=n)) + 1e-9)
     return RankingModel(weights, slope, np.log(CUT / (1 - CUT)) - slope * at)
 
 

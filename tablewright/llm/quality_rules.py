@@ -24,7 +24,6 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 KEEP_FROM = 0.5
-ROWS_PER_LABEL = 1_500
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
@@ -88,15 +87,10 @@ class QualityModel:
         return hf.sigmoid(self.slope * hf.linear_scores(texts, self.weights) + self.offset)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on up to ``rows_per_label`` documents of each label; every fifth of them only calibrates.
-
-    Without documents of both labels the model passes everything.
-    """
-    x, y = hf.training_rows(docs, labels, rows_per_label, hf.matrix, id_col, text_col, label_col)
+def fit_calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray | None:
+    """Weights and offset whose sum is the log odds of good quality; every fifth row of a label only calibrates."""
     if len(set(y)) < 2 or min(np.bincount(y.astype(int))) < 5:
-        return QualityModel(np.zeros(hf.WIDTH))
+        return None
     held = np.zeros(len(y), bool)
     for label in (0, 1):
         held[np.flatnonzero(y == label)[::5]] = True
@@ -118,7 +112,18 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LAB
         return np.array([wrong @ raw, wrong.sum()]) / len(raw)
 
     slope, offset = hf.minimise(calibration, 2)
-    return QualityModel(weights, 1 + slope, (1 + slope) * fitted[-1] + offset)
+    return np.append((1 + slope) * weights, (1 + slope) * fitted[-1] + offset)
+
+
+def train(docs: DataFrame, labels: DataFrame, block_rows: int = hf.BLOCK_ROWS, id_col: str = "doc_id",
+          text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Fit on all labelled documents, in blocks of about ``block_rows`` whose log odds are averaged.
+
+    Without documents of both labels the model passes everything.
+    """
+    rows = hf.labelled_texts(docs, hf.known_labels(labels, id_col, label_col), id_col, text_col)
+    found = hf.fit_in_blocks(rows, hf.matrix, fit_calibrated, block_rows)
+    return QualityModel(np.zeros(hf.WIDTH)) if found is None else QualityModel(found[:-1], offset=found[-1])
 
 
 def assess(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM, id_col: str = "doc_id",

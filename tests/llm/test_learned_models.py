@@ -8,7 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from tablewright.llm import hashed_features as hf
 from tablewright.llm import language_id, quality_ranking, quality_rules
 from tablewright.llm import text_arrays as ta
 
@@ -105,3 +108,30 @@ def test_quality_ranking_orders_held_out_documents(spark, graded):
     nothing = quality_ranking.train(docs, labels.where("quality > 1"))
     assert quality_ranking.rank(docs.limit(0), nothing).count() == 0
     assert len({r.score for r in quality_ranking.rank(docs, nothing).collect()}) == 1
+
+
+@pytest.fixture(scope="module")
+def late_signal(spark):
+    """Made-up documents; only those whose hashed ids come after the first 1,500 of a label differ between labels."""
+    ids = spark.range(3600).withColumn("label", F.col("id") % 2)
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
+    told = F.when(F.col("label") == 1, "amber lantern meadow").otherwise("cobalt gravel siphon")
+    text = F.concat(F.lit("one two three four five six seven eight nine ten "), F.when(place > 1500, told).otherwise(""))
+    rows = ids.select(F.col("id").alias("doc_id"), text.alias("text"), F.col("label").cast("int").alias("quality")).cache()
+    return rows.select("doc_id", "text"), rows.select("doc_id", "quality")
+
+
+@pytest.mark.parametrize("learned", [quality_ranking, quality_rules])
+def test_every_labelled_document_is_learned_from(late_signal, learned):
+    model = learned.train(*late_signal)
+    texts = ta.from_strings([f"one two three four five six seven eight nine ten {end}"
+                             for end in ("amber lantern meadow", "cobalt gravel siphon")])
+    good, bad = model.score(texts) if learned is quality_ranking else model.probability(texts)
+    assert good > bad + 0.2
+
+
+def test_a_rare_label_is_in_every_block(spark):
+    rows = spark.range(1000).selectExpr("id AS _id", "'a' AS _text", "int(id >= 5) AS _label")
+    seen = hf.fit_in_blocks(rows, lambda texts: np.zeros((len(texts), 1), np.float32),
+                            lambda x, y: np.array([(y == 0).sum(), (y == 1).sum()], float), block_rows=100)
+    assert seen.tolist() == [5, 99.5]
