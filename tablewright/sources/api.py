@@ -15,7 +15,7 @@ import math
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,8 @@ from tablewright.plans.workspace import scratch_dir
 DEFAULT_TIMEOUT = 30
 # Bytes of bodies that share a file; a longer body makes its file as much longer.
 PACK_BYTES = 32 * 1024 * 1024
+# Characters of bodies that a task holds before it hands them on.
+FETCHED_BYTES = 4 * 1024 * 1024
 
 Transport = Callable[[str, float], str]
 
@@ -36,17 +38,24 @@ def http_transport(url: str, timeout: float) -> str:
         return response.read().decode("utf-8")
 
 
+def fetch_batches(requests: Iterator[pa.RecordBatch], transport: Transport, timeout: float) -> Iterator[pa.RecordBatch]:
+    """Ids and bodies of batches of ids and addresses, handed on whenever about ``FETCHED_BYTES`` have come in."""
+    for batch in requests:
+        first, bodies, held = 0, [], 0
+        for i, url in enumerate(batch.column(1)):
+            bodies.append(transport(url.as_py(), timeout))
+            held += len(bodies[-1])
+            if held >= FETCHED_BYTES or i + 1 == batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bodies)), pa.array(bodies, pa.string())],
+                                                 names=[batch.schema.names[0], "body"])
+                first, bodies, held = i + 1, [], 0
+
+
 def fetch_payloads(requests: DataFrame, transport: Transport = http_transport, timeout: float = DEFAULT_TIMEOUT,
                    id_col: str = "payload_id", url_col: str = "url") -> DataFrame:
     """``(payload_id, body)`` for every ``(payload_id, url)`` request, fetched inside the tasks."""
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bodies = [transport(u, timeout) for u in batch[url_col]]
-            yield pd.DataFrame({id_col: batch[id_col].to_numpy(), "body": bodies})
-
     schema = T.StructType([T.StructField(id_col, requests.schema[id_col].dataType), T.StructField("body", T.StringType())])
-    return requests.select(id_col, url_col).mapInPandas(fetch, schema)
+    return requests.select(id_col, url_col).mapInArrow(lambda batches: fetch_batches(batches, transport, timeout), schema)
 
 
 def land_payloads(payloads: DataFrame, landing_dir: str, id_col: str = "payload_id", pack_bytes: int = PACK_BYTES) -> str:

@@ -6,6 +6,7 @@ import json
 import socket
 import urllib.error
 
+import pyarrow as pa
 import pytest
 
 from tablewright.jobs import countries
@@ -154,3 +155,17 @@ def test_api_run_publishes_all_outputs_or_none(spark, scratch):
     assert sorted(r.country_name for r in clean.collect()) == ["Alpha", "Beta"]
     countries.run_from_api(spark, _requests(spark), scratch, lambda url, timeout: " []")
     assert {r.rows for r in published(spark, scratch).collect()} == {0, 2}
+
+
+def test_fetched_bodies_are_handed_on_before_all_have_come():
+    asked = []
+
+    def transport(url: str, timeout: float) -> str:
+        asked.append(url)
+        return "x" * (api.FETCHED_BYTES // 2)
+
+    requests = pa.RecordBatch.from_pydict({"payload_id": list(range(7)), "url": [f"u{k}" for k in range(7)]})
+    batches = api.fetch_batches(iter([requests]), transport, 1)
+    first = next(batches)
+    assert (first.num_rows, asked) == (2, ["u0", "u1"])
+    assert [k for b in [first, *batches] for k in b["payload_id"].to_pylist()] == list(range(7))
