@@ -97,7 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, block_rows: int = hf.BLOCK_ROWS, i
     Without documents of both labels every score is one half.
     """
     known = hf.known_labels(labels, id_col, label_col)
-    weights = hf.fit_in_blocks(hf.labelled_texts(docs, known, id_col, text_col), describe, fit_pairs, block_rows)
+    rows = hf.labelled_texts(docs, known, id_col, text_col)
+    weights = hf.fit_in_blocks(rows, describe, fit_pairs, block_rows)
     if weights is None:
         return RankingModel(np.zeros(hf.WIDTH + SHAPE))
     shared = docs.sparkSession.sparkContext.broadcast(RankingModel(weights))
@@ -107,12 +108,11 @@ def train(docs: DataFrame, labels: DataFrame, block_rows: int = hf.BLOCK_ROWS, i
             raw = np.concatenate([np.zeros(0), *(shared.value.raw(part)
                                                  for _, _, part in ta.slices(ta.from_arrow(batch.column(1))))])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.rint(raw * STEPS).astype(np.int64))],
-                                             names=["_id", "step"])
+                                             names=["_label", "step"])
 
-    # Scores meet their labels after scoring, so that no text is shuffled for it.
-    id_type = docs.schema[id_col].dataType.simpleString()
-    scored = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).mapInArrow(run, f"_id {id_type}, step bigint")
-    steps = (scored.join(known, "_id").groupBy("step")
+    # Scoring costs far more than a join, so only labelled texts are scored here.
+    scored = rows.select("_label", "_text").mapInArrow(run, "_label int, step bigint")
+    steps = (scored.groupBy("step")
              .agg(F.count("*").alias("n"), F.count_if(F.col("_label") == 0).alias("bad")).toPandas().sort_values("step"))
     raw, n, bad = steps["step"].to_numpy() / STEPS, steps["n"].to_numpy(), int(steps["bad"].sum())
     at = raw[np.searchsorted(np.cumsum(n), [bad, bad + 1])].mean()

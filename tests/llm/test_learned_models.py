@@ -110,6 +110,14 @@ def test_quality_ranking_orders_held_out_documents(spark, graded):
     assert len({r.score for r in quality_ranking.rank(docs, nothing).collect()}) == 1
 
 
+def test_only_labelled_documents_are_scored_to_find_the_cut(graded, monkeypatch):
+    docs, labels = graded
+    scored, score = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *a, **k: scored.append(rows.count()) or score(rows, *a, **k))
+    quality_ranking.train(docs, labels)
+    assert scored == [300]
+
+
 @pytest.fixture(scope="module")
 def late_signal(spark):
     """Made-up documents; only those whose hashed ids come after the first 1,500 of a label differ between labels."""
