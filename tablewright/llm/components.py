@@ -15,11 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger ones, then the smaller ones, until nothing moves; paths shorten
     geometrically. Only aggregates and joins on single nodes are used, so a
     node with very many neighbours needs no large group. Steps are written to
-    the job's scratch folder, which also cuts the lineage.
+    the job's scratch folder, which also cuts the lineage. The edges themselves
+    are worked out and written once, as every step reads them several times.
     """
     spark = edges.sparkSession
     root = scratch_dir(spark, "components")
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    (edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+     .write.parquet(f"{root}/edges"))
+    edges = spark.read.parquet(f"{root}/edges")
     step, before = 0, None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

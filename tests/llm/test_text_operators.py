@@ -215,6 +215,19 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {r.node: r.component for r in found} == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 150)}
 
 
+def test_components_work_out_their_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(1, 1001, 1, 4).selectExpr("id AS a", "id DIV 2 AS b").mapInArrow(count, "a long, b long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    assert seen.value == 1000
+
+
 def test_operators_accept_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_components(empty).count() == 0
